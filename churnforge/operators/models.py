@@ -27,6 +27,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -133,6 +134,10 @@ def fourier_map(df: DataFrame, features_arr: str, weights: np.ndarray, offsets:
     w = weights.astype(np.float64)
     b = offsets.astype(np.float64)
     scale = math.sqrt(2.0 / w.shape[1])
+    # Vector columns cross the Arrow boundary as arrays and are restored afterwards.
+    vectors = [f.name for f in df.schema.fields if isinstance(f.dataType, VectorUDT)]
+    if vectors:
+        df = df.withColumns({v: vector_to_array(v) for v in vectors})
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.ArrayType(T.DoubleType()))])
 
     def batches(it):
@@ -146,7 +151,8 @@ def fourier_map(df: DataFrame, features_arr: str, weights: np.ndarray, offsets:
             pdf[out] = list(z)
             yield pdf
 
-    return df.mapInPandas(batches, schema)
+    mapped = df.mapInPandas(batches, schema)
+    return mapped.withColumns({v: array_to_vector(v) for v in vectors}) if vectors else mapped
 
 
 @dataclass
@@ -172,7 +178,7 @@ class RbfSvmModel:
 
 
 def fit_rbf_svm(train: DataFrame, C: float = 1.0, gamma: float | str = "scale", components: int = 300,
-                calibration_folds: int = 3, seed: int = 42, features_arr: str = "features_arr",
+                calibration_folds: int = 2, seed: int = 42, max_iter: int = 40, features_arr: str = "features_arr",
                 label: str = "label", id_col: str = "customer_id") -> RbfSvmModel:
     """Soft-margin SVM with kernel ``exp(-gamma |a - b|^2)``, approximated by random Fourier features.
 
@@ -185,28 +191,31 @@ def fit_rbf_svm(train: DataFrame, C: float = 1.0, gamma: float | str = "scale",
     rng = np.random.default_rng(seed)
     w = rng.normal(0.0, math.sqrt(2.0 * g), size=(d, components))
     b = rng.uniform(0.0, 2.0 * math.pi, size=components)
-    n = train.count()
-    svc = LinearSVC(featuresCol="_rffv", labelCol=label, regParam=1.0 / (C * max(n, 1)), maxIter=200, tol=1e-6,
-                    standardization=False)
-
-    def fit_svm(rows: DataFrame):
-        mapped = fourier_map(rows, features_arr, w, b, "_rff").withColumn("_rffv", array_to_vector("_rff"))
-        return svc.fit(mapped)
-
-    # Out-of-fold margins for the calibration sigmoid.
-    fold = F.floor(hash_unit(f"{seed}:platt", id_col) * calibration_folds)
-    with_fold = train.withColumn("_cal_fold", fold)
-    held = []
-    for k in range(calibration_folds):
-        part = RbfSvmModel(w, b, fit_svm(with_fold.where(F.col("_cal_fold") != k)), 1.0, 0.0, features_arr)
-        held.append(part.margin(with_fold.where(F.col("_cal_fold") == k), "m").select("m", label))
-    margins = held[0]
-    for h in held[1:]:
-        margins = margins.unionByName(h)
-    cal = LogisticRegression(featuresCol="mv", labelCol=label, regParam=0.0, maxIter=100, standardization=False)
-    cal_model = cal.fit(margins.withColumn("mv", array_to_vector(F.array("m"))))
-    a = max(float(cal_model.coefficients[0]), 1e-6)
-    return RbfSvmModel(w, b, fit_svm(train), a, float(cal_model.intercept), features_arr)
+    svc = LinearSVC(featuresCol="_rffv", labelCol=label, maxIter=max_iter, tol=1e-5, standardization=False)
+    # Map the training rows once; every fit and the calibration margins reuse them.
+    fold = F.floor(hash_unit(f"{seed}:platt", id_col) * calibration_folds).cast("int")
+    mapped = fourier_map(train.select(features_arr, label, fold.alias("_cal_fold")), features_arr, w, b, "_rff")
+    mapped = mapped.select(array_to_vector("_rff").alias("_rffv"), label, "_cal_fold").persist()
+    try:
+        n = mapped.count()
+
+        def fit_svm(rows: DataFrame, rows_n: int):
+            return svc.copy()._set(regParam=1.0 / (C * max(rows_n, 1))).fit(rows)
+
+        sizes = {r["_cal_fold"]: r["count"] for r in mapped.groupBy("_cal_fold").count().collect()}
+        held = None
+        for k in range(calibration_folds):
+            part = fit_svm(mapped.where(F.col("_cal_fold") != k), n - sizes.get(k, 0))
+            m = part.copy()._set(rawPredictionCol="_raw", predictionCol="_pred").transform(
+                mapped.where(F.col("_cal_fold") == k)).select(vector_to_array("_raw")[1].alias("m"), label)
+            held = m if held is None else held.unionByName(m)
+        cal = LogisticRegression(featuresCol="mv", labelCol=label, regParam=0.0, maxIter=100, standardization=False)
+        cal_model = cal.fit(held.withColumn("mv", array_to_vector(F.array("m"))))
+        a = max(float(cal_model.coefficients[0]), 1e-6)
+        final = fit_svm(mapped, n)
+    finally:
+        mapped.unpersist()
+    return RbfSvmModel(w, b, final, a, float(cal_model.intercept), features_arr)
 
 
 # --- ensembles -----------------------------------------------------------------------
