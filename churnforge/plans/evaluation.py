@@ -15,7 +15,7 @@ from churnforge import presets as P
 from churnforge.functions.columns import folded, safe_ratio, valid_score
 from churnforge.operators import metrics as M
 from churnforge.operators.clean import dedupe
-from churnforge.operators.relational import broadcast_if_small
+from churnforge.operators.relational import broadcast_if_small, bucketed_row_number
 from churnforge.plans.sql_text import SCORED_CTE
 from churnforge.sources.tables import read_table
 
@@ -311,3 +311,54 @@ SELECT model_id, scenario, resampling, f1, roc_auc, average_precision, base_f1,
        base_average_precision, f1 - base_f1 AS delta_f1, roc_auc - base_roc_auc AS delta_roc_auc,
        average_precision - base_average_precision AS delta_average_precision
 FROM n LEFT JOIN b ON true WHERE model_name <> 'logistic_baseline'"""
+
+
+# --- additional views of stored scores ------------------------------------------------
+
+def calibration_curve(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFrame:
+    """Reliability table per model and split: mean score against observed churn in equal-width score bins."""
+    scored = scored_rows(spark, base_dir)
+    b = F.least(F.floor(F.col("score") * F.lit(float(bins))) + 1, F.lit(bins)).cast("int")
+    return scored.groupBy(*GROUP, b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("customers"), F.avg("score").alias("mean_score"),
+        F.avg(F.col("label").cast("double")).alias("churn_rate"))
+
+
+CALIBRATION_CURVE_SQL = f"""WITH {SCORED_CTE}
+SELECT model_id, split, least(floor(score * 10) + 1, 10)::INTEGER AS bin, count(*) AS customers,
+       avg(score) AS mean_score, avg(label::DOUBLE) AS churn_rate
+FROM scored GROUP BY ALL"""
+
+
+def score_lift_deciles(spark: SparkSession, base_dir: str, groups: int = 10) -> DataFrame:
+    """Lift table per model and split: customers ranked by score (ties by id) cut into deciles.
+
+    Ranks come from a bucketed row number (score-range buckets, descending),
+    so no task holds a whole model's scores.
+    """
+    scored = scored_rows(spark, base_dir)
+    bucket = -F.floor(F.col("score") * F.lit(float(M.SCORE_BUCKETS)))
+    ranked = bucketed_row_number(scored, [F.col("score").desc(), F.col(P.ID)], bucket, GROUP, "_rank")
+    totals = scored.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_pos"))
+    j = ranked.join(F.broadcast(totals), GROUP)
+    decile = F.ceil(F.lit(float(groups)) * F.col("_rank") / F.col("_n")).cast("int")
+    per = j.groupBy(*GROUP, decile.alias("decile"), "_n", "_pos").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("label").alias("churners"), F.min("score").alias("min_score"))
+    w = Window.partitionBy(*GROUP).orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)
+    return per.select(
+        *GROUP, "decile", "customers", F.col("churners").cast("bigint").alias("churners"), "min_score",
+        (F.col("churners") / F.col("customers")).alias("churn_rate"),
+        (F.sum("churners").over(w) / F.col("_pos")).alias("cumulative_capture"),
+        ((F.col("churners") / F.col("customers")) / (F.col("_pos") / F.col("_n"))).alias("lift"))
+
+
+SCORE_LIFT_DECILES_SQL = f"""WITH {SCORED_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY model_id, split ORDER BY score DESC, customer_id) AS rk,
+             count(*) OVER (PARTITION BY model_id, split) AS n, sum(label) OVER (PARTITION BY model_id, split) AS pos
+      FROM scored),
+d AS (SELECT model_id, split, ceil(10.0 * rk / n)::INTEGER AS decile, n, pos, count(*) AS customers,
+             sum(label)::BIGINT AS churners, min(score) AS min_score FROM r GROUP BY ALL)
+SELECT model_id, split, decile, customers, churners, min_score, churners / customers AS churn_rate,
+       sum(churners) OVER (PARTITION BY model_id, split ORDER BY decile) / pos AS cumulative_capture,
+       (churners / customers) / (pos / n) AS lift
+FROM d"""

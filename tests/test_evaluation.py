@@ -79,3 +79,11 @@ def test_grid_index_matches_double_grid(spark):
     df = spark.range(0, 201).select((F.col("id") * F.lit(0.005)).alias("score"), F.col("id").alias("i"))
     bad = df.where(M.grid_index(F.col("score")) != F.col("i")).count()
     assert bad == 0
+
+
+@pytest.mark.parametrize("name,job,sql", [
+    ("calibration_curve", V.calibration_curve, V.CALIBRATION_CURVE_SQL),
+    ("score_lift_deciles", V.score_lift_deciles, V.SCORE_LIFT_DECILES_SQL),
+], ids=["calibration_curve", "score_lift_deciles"])
+def test_added_views_match_sql(spark, name, job, sql, sf_mid):
+    assert_matches_sql(job(spark, sf_mid), sql, sf_mid)
