@@ -19,12 +19,14 @@ from churnforge.operators.stats import exact_quantiles
 def dedupe(df: DataFrame, key_cols: Sequence[str] | None = None) -> DataFrame:
     """Drop exact repeats.
 
-    When the table promises that rows equal in ``key_cols`` are whole copies,
-    deduplicating on the key shuffles only the key instead of every column;
-    the partial aggregate before the shuffle collapses a hot key's copies on
-    the map side, so a key holding a third of the rows costs no single task.
+    ``key_cols`` names the key whose equal rows the table promises to be whole
+    copies; the rows are deduplicated on all columns, which is then the same
+    thing but plans as a hash aggregate with no buffer (a subset key would need
+    ``first()`` buffers and a sort-based aggregate). The partial aggregate
+    before the shuffle collapses a hot key's copies on the map side, so a key
+    holding a third of the rows costs no single task.
     """
-    return df.dropDuplicates(list(key_cols)) if key_cols else df.dropDuplicates()
+    return df.dropDuplicates()
 
 
 def clean_churn_columns(df: DataFrame, canonical: Mapping[str, list[str]] = P.CANONICAL_VALUES,
@@ -151,3 +153,66 @@ def is_not_held(c: str | Column, not_held: Sequence[str] = P.NOT_HELD) -> Column
     """True when a service value means the service is not held (null included)."""
     key = folded(c)
     return key.isNull() | key.isin(list(not_held))
+
+
+def select_roles(df: DataFrame, label: str | None = None, features: Sequence[str] | None = None,
+                 drop: Sequence[str] = (), id_cols: Sequence[str] = ()) -> DataFrame:
+    """Keep ids, the chosen features and the label.
+
+    Features are the listed columns, or every numeric and text column that is
+    not an id, dropped, or the label; the label defaults to the last column.
+    """
+    label = label or df.columns[-1]
+    skip = set(drop) | set(id_cols) | {label}
+    if features is None:
+        features = [f.name for f in df.schema.fields if f.name not in skip
+                    and f.dataType.typeName() in ("long", "integer", "short", "byte", "double", "float",
+                                                  "decimal", "string")]
+    keep = [c for c in id_cols if c in df.columns] + [c for c in features if c not in drop] + [label]
+    return df.select(*keep)
+
+
+def normalize_categories(df: DataFrame, cols: Sequence[str], mapping: Mapping[str, str]) -> DataFrame:
+    """Strip white space from text columns, then replace whole values by ``mapping``."""
+    out = {}
+    for c in cols:
+        s = strip_ws(F.col(c).cast("string"))
+        expr = s
+        for old, new in mapping.items():
+            expr = F.when(s == F.lit(old), F.lit(new)).otherwise(expr)
+        out[c] = expr
+    return df.withColumns(out)
+
+
+def fill_derived(df: DataFrame, col: str, factors: Sequence[str], default: float = 0.0) -> DataFrame:
+    """A blank or unparseable number becomes the product of ``factors``, else ``default``."""
+    product = None
+    for f in factors:
+        x = F.col(f).cast("double")
+        product = x if product is None else product * x
+    return df.withColumn(col, F.coalesce(parse_decimal(F.col(col).cast("string")), product, F.lit(default)))
+
+
+def conform_schema(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
+                   text_default: str = "No", number_default: float = 0.0) -> DataFrame:
+    """Add absent columns: numbers as ``number_default``, text as ``text_default``.
+
+    An absent ``multiple_lines`` is "No phone service" for rows without a phone line.
+    """
+    out = {}
+    for c in numeric:
+        if c not in df.columns:
+            out[c] = F.lit(number_default).cast("double")
+    for c in categorical:
+        if c not in df.columns:
+            if c == "multiple_lines" and "phone_service" in df.columns:
+                out[c] = F.when(folded("phone_service") == "no", F.lit("No phone service")).otherwise(F.lit(text_default))
+            else:
+                out[c] = F.lit(text_default)
+    return df.withColumns(out) if out else df
+
+
+def align_features(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Exactly the named features in that order (absent ones as 0.0), plus ``keep`` columns."""
+    cols = [F.col(f"`{n}`").cast("double").alias(n) if n in df.columns else F.lit(0.0).alias(n) for n in names]
+    return df.select(*[c for c in keep if c in df.columns], *cols)

@@ -184,7 +184,9 @@ def fit_rbf_svm(train: DataFrame, C: float = 1.0, gamma: float | str = "scale",
 
     ``gamma='scale'`` is ``1 / (d * variance of all training entries)``. The
     hinge penalty ``C`` maps to ``regParam = 1 / (C * rows)``. Probabilities
-    come from a sigmoid fitted on margins of rows held out of the SVM fit.
+    come from a sigmoid fitted on margins of rows held out of the SVM fit
+    (``calibration_folds`` partial fits), or on the training margins of the
+    single fit when ``calibration_folds`` is below 2 (cheaper, for searches).
     """
     d, var = feature_variance(train, features_arr)
     g = (1.0 / (d * var) if var > 0 else 1.0) if gamma == "scale" else (1.0 / d if gamma == "auto" else float(gamma))
@@ -202,6 +204,13 @@ def fit_rbf_svm(train: DataFrame, C: float = 1.0, gamma: float | str = "scale",
         def fit_svm(rows: DataFrame, rows_n: int):
             return svc.copy()._set(regParam=1.0 / (C * max(rows_n, 1))).fit(rows)
 
+        if calibration_folds < 2:
+            # In-sample calibration: one fit, the sigmoid fitted on its own training margins.
+            final = fit_svm(mapped, n)
+            held = final.copy()._set(rawPredictionCol="_raw", predictionCol="_pred").transform(mapped).select(
+                vector_to_array("_raw")[1].alias("m"), label)
+            a, c = fit_platt(held, "m", label)
+            return RbfSvmModel(w, b, final, max(a, 1e-6), c, features_arr)
         sizes = {r["_cal_fold"]: r["count"] for r in mapped.groupBy("_cal_fold").count().collect()}
         held = None
         for k in range(calibration_folds):
@@ -209,13 +218,42 @@ def fit_rbf_svm(train: DataFrame, C: float = 1.0, gamma: float | str = "scale",
             m = part.copy()._set(rawPredictionCol="_raw", predictionCol="_pred").transform(
                 mapped.where(F.col("_cal_fold") == k)).select(vector_to_array("_raw")[1].alias("m"), label)
             held = m if held is None else held.unionByName(m)
-        cal = LogisticRegression(featuresCol="mv", labelCol=label, regParam=0.0, maxIter=100, standardization=False)
-        cal_model = cal.fit(held.withColumn("mv", array_to_vector(F.array("m"))))
-        a = max(float(cal_model.coefficients[0]), 1e-6)
+        a, c = fit_platt(held, "m", label)
         final = fit_svm(mapped, n)
     finally:
         mapped.unpersist()
-    return RbfSvmModel(w, b, final, a, float(cal_model.intercept), features_arr)
+    return RbfSvmModel(w, b, final, max(a, 1e-6), c, features_arr)
+
+
+def fit_platt(df: DataFrame, margin: str, label: str, iterations: int = 25) -> tuple[float, float]:
+    """Sigmoid ``1 / (1 + exp(-(a m + c)))`` fitted to labels by Newton's method (Platt, 1999).
+
+    Each step is one aggregate of the 2 x 2 Hessian and the gradient, with
+    Platt's smoothed targets; a few steps converge.
+    """
+    counts = df.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) != 1).alias("n")).first()
+    hi = (counts["p"] + 1.0) / (counts["p"] + 2.0)
+    lo = 1.0 / (counts["n"] + 2.0)
+    t = F.when(F.col(label) == 1, F.lit(hi)).otherwise(F.lit(lo))
+    m = F.col(margin)
+    a, c = 1.0, 0.0
+    data = df.select(m.alias("m"), t.alias("t")).persist()
+    try:
+        for _ in range(iterations):
+            z = F.lit(a) * F.col("m") + F.lit(c)
+            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+            wgt = p * (F.lit(1.0) - p) + F.lit(1e-12)
+            r = data.agg(F.sum((p - F.col("t")) * F.col("m")).alias("ga"), F.sum(p - F.col("t")).alias("gc"),
+                         F.sum(wgt * F.col("m") * F.col("m")).alias("haa"), F.sum(wgt * F.col("m")).alias("hac"),
+                         F.sum(wgt).alias("hcc")).first()
+            h = np.array([[r["haa"] + 1e-9, r["hac"]], [r["hac"], r["hcc"] + 1e-9]])
+            step = np.linalg.solve(h, np.array([r["ga"], r["gc"]]))
+            a, c = a - float(step[0]), c - float(step[1])
+            if float(np.abs(step).max()) < 1e-9:
+                break
+    finally:
+        data.unpersist()
+    return a, c
 
 
 # --- ensembles -----------------------------------------------------------------------

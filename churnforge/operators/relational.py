@@ -50,3 +50,8 @@ def stack_results(frames: dict[str, DataFrame], tag: str) -> DataFrame:
         tagged = frame.withColumn(tag, F.lit(name))
         out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
     return out
+
+
+def attach_scores(df: DataFrame, scores: DataFrame, id_col: str) -> DataFrame:
+    """Customer attributes with their scores by id (left join; customers without a score keep nulls)."""
+    return df.join(scores, id_col, "left")

@@ -118,5 +118,6 @@ def stratified_folds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sample_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """1,000 distinct subscribers drawn without replacement, reproducibly, columns as stored."""
-    subs = dedupe(read_table(spark, base_dir, "subscribers"), [P.ID])
-    return SM.sample_rows(subs, P.ID, 1000, seed=42).select(P.ID, "contract", "tenure", "monthly_charges", "churn")
+    subs = dedupe(read_table(spark, base_dir, "subscribers").select(P.ID, "contract", "tenure", "monthly_charges",
+                                                                     "churn"), [P.ID])
+    return SM.sample_rows(subs, P.ID, 1000, seed=42)

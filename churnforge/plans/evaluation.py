@@ -25,7 +25,8 @@ MAX_MODELS = 10_000
 
 def distinct_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct churn_scores rows (copies share model and customer) with a usable score."""
-    return dedupe(read_table(spark, base_dir, "churn_scores"), ["model_id", P.ID]).where(valid_score("score"))
+    scores = read_table(spark, base_dir, "churn_scores").select("model_id", P.ID, "split", "score")
+    return dedupe(scores, ["model_id", P.ID]).where(valid_score("score"))
 
 
 def customer_labels(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -94,7 +94,8 @@ JOIN (SELECT column_name, CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'BI
 
 def describe_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of the numeric columns of distinct rows."""
-    raw = C.dedupe(read_table(spark, base_dir, "subscribers", declared=True), [P.ID])
+    raw = C.dedupe(read_table(spark, base_dir, "subscribers", declared=True).select(
+        P.ID, "senior_citizen", "tenure", "monthly_charges", "total_charges"), [P.ID])
     typed = raw.select("senior_citizen", "tenure", "monthly_charges",
                        parse_decimal("total_charges").alias("total_charges"))
     return S.describe_numeric(typed, P.NUMERIC)
@@ -166,7 +167,7 @@ WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL"""
 
 def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Churn class counts and shares overall and within each split of the scoring run."""
-    subs = C.dedupe(read_table(spark, base_dir, "subscribers"), [P.ID])
+    subs = C.dedupe(read_table(spark, base_dir, "subscribers").select(P.ID, "churn"), [P.ID])
     lab = subs.where(folded("churn").isin("yes", "no")).select(
         P.ID, (folded("churn") == "yes").cast("bigint").alias("churn"))
     splits = read_table(spark, base_dir, "churn_scores").select(P.ID, "split").dropDuplicates([P.ID])

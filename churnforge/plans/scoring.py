@@ -82,7 +82,7 @@ FROM j GROUP BY ALL"""
 
 def positive_class_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every model output as a churn probability (kept, or sigmoid of a margin; null stays null)."""
-    s = dedupe(read_table(spark, base_dir, "churn_scores"), ["model_id", P.ID])
+    s = dedupe(read_table(spark, base_dir, "churn_scores").select("model_id", P.ID, "score"), ["model_id", P.ID])
     return s.select("model_id", P.ID, B.positive_score(F.col("score")).alias("probability"))
 
 
@@ -163,7 +163,7 @@ GROUP BY customer_id"""
 
 def missing_services(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which of the eight core services each customer does not hold, in reporting order."""
-    subs = dedupe(read_table(spark, base_dir, "subscribers"), [P.ID])
+    subs = dedupe(read_table(spark, base_dir, "subscribers").select(P.ID, *P.CORE_SERVICES), [P.ID])
     miss = B.missing_services()
     return subs.select(P.ID, miss.alias("missing"), F.size(miss).cast("int").alias("n_missing"))
 

@@ -1,7 +1,7 @@
-"""DuckDB reference SQL fragments for the churn tables.
+"""DuckDB SQL fragments for the churn tables.
 
 The jobs are checked against plain SQL over the same Parquet tables; these
-fragments spell out the cleaning rules once so each query's reference SQL
+fragments spell out the cleaning rules once so each query's SQL statement
 reads ``clean`` (or ``clean_unfilled``) like the Spark job reads the cleaned
 DataFrame.
 """
