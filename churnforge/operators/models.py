@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -300,24 +301,29 @@ class Stacked:
 
 
 def fit_stacking(train: DataFrame, base_fitters: Sequence, fold_col: str = "fold", folds: int = 5,
-                 label: str = "label") -> Stacked:
+                 label: str = "label", parallel: int = 5) -> Stacked:
     """Stacking: out-of-fold base scores train the meta-model; bases are refitted on all rows.
 
     No training row's meta input comes from a base model that saw the row.
     """
-    parts = []
-    for k in range(folds):
+    def out_of_fold(k: int) -> DataFrame:
         fit_rows = train.where(F.col(fold_col) != k)
         held = train.where(F.col(fold_col) == k)
         for i, fitter in enumerate(base_fitters):
             held = fitter(fit_rows).score(held, f"_base{i}")
-        parts.append(held.select(*[f"_base{i}" for i in range(len(base_fitters))], label))
+        return held.select(*[f"_base{i}" for i in range(len(base_fitters))], label)
+
+    # Fold fits are independent Spark jobs: run them concurrently.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        parts = list(pool.map(out_of_fold, range(folds)))
     oof = parts[0]
     for p in parts[1:]:
         oof = oof.unionByName(p)
     oof = oof.withColumn("_meta_x", array_to_vector(F.array(*[f"_base{i}" for i in range(len(base_fitters))])))
     meta = fit_logistic(oof, C=1.0, features="_meta_x", label=label)
-    return Stacked([f(train) for f in base_fitters], meta)
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        bases = list(pool.map(lambda f: f(train), base_fitters))
+    return Stacked(bases, meta)
 
 
 # --- bagging with out-of-bag rows ------------------------------------------------------
@@ -359,12 +365,16 @@ class BaggedTrees:
 
 
 def fit_bagged_regression_trees(train: DataFrame, id_col: str, trees: int = 100, min_leaf: int = 2,
-                                seed: int = 42, features: str = "features", label: str = "label") -> BaggedTrees:
+                                seed: int = 42, features: str = "features", label: str = "label",
+                                parallel: int = 8) -> BaggedTrees:
     """Regression trees on hashed Poisson(1) bootstrap weights, so each row's bags are known."""
-    fitted = []
-    for b in range(trees):
+    def fit_one(b: int):
         w = train.withColumn("_w", poisson_weight(seed, b, id_col)).where(F.col("_w") > 0)
         dt = DecisionTreeRegressor(featuresCol=features, labelCol=label, weightCol="_w", maxDepth=ENGINE_MAX_DEPTH,
                                    minInstancesPerNode=min_leaf, impurity="variance", maxBins=128, seed=seed + b)
-        fitted.append(dt.fit(w))
+        return dt.fit(w)
+
+    # Trees are independent Spark jobs: several run at once.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        fitted = list(pool.map(fit_one, range(trees)))
     return BaggedTrees(fitted, seed, id_col, features)

@@ -229,18 +229,16 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
     if not ranges:
         return spark.createDataFrame([], "column_name string, bin int, lower double, upper double, count bigint")
     long = long_values(df, list(ranges)).where(F.col("v").isNotNull())
-    lo_e = _per_column(long, {c: r[0] for c, r in ranges.items()})
-    hi_e = _per_column(long, {c: r[1] for c, r in ranges.items()})
-    width = (hi_e - lo_e) / F.lit(float(bins))
-    b = F.least(F.greatest(F.floor((F.col("v") - lo_e) / width) + 1, F.lit(1)), F.lit(bins)).cast("int")
-    counts = long.groupBy("column_name", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    grid = spark.createDataFrame(
-        [(c, i, lo, hi) for c, (lo, hi) in ranges.items() for i in range(1, bins + 1)],
-        "column_name string, bin int, lo double, hi double")
-    w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+    # One row per column: a broadcast bounded by the number of columns.
+    edges = spark.createDataFrame([(c, lo, hi) for c, (lo, hi) in ranges.items()], "column_name string, lo double, hi double")
+    width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+    b = F.least(F.greatest(F.floor((F.col("v") - F.col("lo")) / width) + 1, F.lit(1)), F.lit(bins)).cast("int")
+    binned = long.join(F.broadcast(edges), "column_name").select("column_name", b.alias("bin"))
+    counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
+    grid = edges.select("column_name", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return grid.join(counts, ["column_name", "bin"], "left").select(
-        "column_name", "bin", (F.col("lo") + (F.col("bin") - 1) * w).alias("lower"),
-        (F.col("lo") + F.col("bin") * w).alias("upper"), F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
+        "column_name", F.col("bin").cast("int").alias("bin"), (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
+        (F.col("lo") + F.col("bin") * width).alias("upper"), F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
 def _per_column(long: DataFrame, values: dict[str, float]) -> Column:
@@ -269,9 +267,10 @@ def nice_histogram(df: DataFrame, cols: Sequence[str], max_bins: int = 30) -> Da
     if not steps:
         return df.sparkSession.createDataFrame([], "column_name string, start double, step double, count bigint")
     long = long_values(df, list(steps)).where(F.col("v").isNotNull())
-    step = _per_column(long, steps)
-    return long.groupBy("column_name", (F.floor(F.col("v") / step) * step).alias("start"), step.alias("step")).agg(
-        F.count(F.lit(1)).alias("count"))
+    sizes = df.sparkSession.createDataFrame(list(steps.items()), "column_name string, step double")
+    binned = long.join(F.broadcast(sizes), "column_name").select(
+        "column_name", (F.floor(F.col("v") / F.col("step")) * F.col("step")).alias("start"), "step")
+    return binned.groupBy("column_name", "start", "step").agg(F.count(F.lit(1)).alias("count"))
 
 
 def box_stats(df: DataFrame, cols: Sequence[str], by: str) -> DataFrame:

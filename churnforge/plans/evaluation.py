@@ -17,6 +17,7 @@ from churnforge.operators import metrics as M
 from churnforge.operators.clean import dedupe
 from churnforge.operators.relational import broadcast_if_small, bucketed_row_number
 from churnforge.plans.sql_text import SCORED_CTE
+from churnforge.session import materialize
 from churnforge.sources.tables import read_table
 
 GROUP = ["model_id", "split"]
@@ -213,7 +214,7 @@ FROM grp LEFT JOIN b USING (model_id, split)"""
 
 def tuned_threshold_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Threshold tuned on validation F1, then quality on validation and test at that threshold."""
-    scored = scored_rows(spark, base_dir).persist()
+    scored = scored_rows(spark, base_dir).transform(materialize)
     val = scored.where(F.col("split") == "validation")
     tuned = M.best_f1_threshold(M.threshold_sweep(val, ["model_id"]), ["model_id"]).select(
         "model_id", F.col("threshold").alias("tuned"))

@@ -21,7 +21,7 @@ from churnforge.operators import stats as S
 from churnforge.operators.features import TablePreparer, array_to_long
 from churnforge.operators.reduce import fit_pca, gram_matrix, standardize_columns
 from churnforge.operators.sampling import split_rows, stratified_folds
-from churnforge.session import new_output_dir
+from churnforge.session import materialize, new_output_dir
 from churnforge.sources.tables import read_table, write_csv, write_table
 
 PASSENGER_DIMENSIONS = ["sex", "pclass", "embarked", "sib_sp", "parch"]
@@ -118,13 +118,13 @@ def _quality(scored: DataFrame, by: list[str]) -> DataFrame:
 
 def passenger_survival_study(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stratified 80/20 split, fitted preparation and depth-5 tree; quality on train and test."""
-    prepared, tree = fit_passenger_tree(passenger_split(spark, base_dir).persist())
+    prepared, tree = fit_passenger_tree(passenger_split(spark, base_dir).transform(materialize))
     return _quality(tree.score(prepared), ["split"])
 
 
 def decision_tree_survival_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each test passenger's leaf survival share from the depth-5 tree and the predicted class."""
-    prepared, tree = fit_passenger_tree(passenger_split(spark, base_dir).persist())
+    prepared, tree = fit_passenger_tree(passenger_split(spark, base_dir).transform(materialize))
     scored = tree.score(prepared.where(F.col("split") == "test"))
     return scored.select("passenger_id", "score", (F.col("score") >= 0.5).cast("int").alias("prediction"))
 
@@ -136,7 +136,7 @@ def passenger_seed_sweep(spark: SparkSession, base_dir: str, seeds: range = rang
     Each seed is an independent Spark job; a thread pool keeps several in
     flight so the cluster stays busy while the driver waits on one.
     """
-    passengers = read_table(spark, base_dir, "passengers").persist()
+    passengers = read_table(spark, base_dir, "passengers").transform(materialize)
 
     def run(seed: int) -> tuple:
         split_df = split_rows(passengers, "passenger_id", [0.2], ["train", "test"], stratify="survived", seed=seed)
@@ -154,19 +154,21 @@ def cross_validate_f1(spark: SparkSession, base_dir: str, folds: int = 5) -> Dat
     """Five-fold CV F1 of the forest-and-SVM soft vote, preparation refitted per fold."""
     p = read_table(spark, base_dir, "passengers")
     folded = stratified_folds(p, "passenger_id", "survived", folds, seed=42).withColumn(
-        "label", F.col("survived").cast("double")).persist()
-    rows = []
-    for k in range(folds):
+        "label", F.col("survived").cast("double")).transform(materialize)
+    def run_fold(k: int) -> tuple:
         train = folded.where(F.col("fold") != k)
         held = folded.where(F.col("fold") == k)
         prep = passenger_preparer().fit(train)
         tr = prep.transform(train).withColumn("features", array_to_vector("features_arr")).persist()
         ho = prep.transform(held).withColumn("features", array_to_vector("features_arr"))
-        vote = MD.SoftVote([MD.fit_random_forest(tr, trees=100),
-                            MD.fit_rbf_svm(tr, id_col="passenger_id")])
+        vote = MD.SoftVote([MD.fit_random_forest(tr, trees=100), MD.fit_rbf_svm(tr, id_col="passenger_id")])
         r = _quality(vote.score(ho).withColumn("fold", F.lit(k)), ["fold"]).first()
-        rows.append((k, r["rows"], r["f1"]))
         tr.unpersist()
+        return (k, r["rows"], r["f1"])
+
+    # Folds are independent fits: run them concurrently.
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        rows = list(pool.map(run_fold, range(folds)))
     f1s = np.array([r[2] for r in rows])
     rows.append((-1, sum(r[1] for r in rows), float(f1s.mean())))
     out = spark.createDataFrame(rows, "fold int, rows bigint, f1 double")
@@ -211,7 +213,7 @@ def _regression_quality(scored: DataFrame, by: list[str]) -> DataFrame:
 
 def solubility_forest_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """100-tree regression forest of solubility; MSE and R^2 on train and test (3 places)."""
-    df = _compound_frame(spark, base_dir).persist()
+    df = _compound_frame(spark, base_dir).transform(materialize)
     model = MD.fit_forest_regression(df.where(F.col("split") == "train"), trees=100, min_leaf=2)
     scored = model.score(df)
     write_table(scored.select("compound_id", "split", "label", F.col("score").alias("prediction")),
@@ -221,7 +223,7 @@ def solubility_forest_regression(spark: SparkSession, base_dir: str) -> DataFram
 
 def out_of_bag_r2(spark: SparkSession, base_dir: str, trees: int = 100) -> DataFrame:
     """R^2 of each compound predicted only by the bootstrap trees that did not draw it."""
-    df = _compound_frame(spark, base_dir).persist()
+    df = _compound_frame(spark, base_dir).transform(materialize)
     bags = MD.fit_bagged_regression_trees(df, "compound_id", trees=trees, min_leaf=2, seed=42)
     oob = bags.oob(df).where(F.col("oob_prediction").isNotNull())
     err = F.col("oob_prediction") - F.col("label")

@@ -25,6 +25,9 @@ def build_session(master: str = "local[*]", app_name: str = "churnforge",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if master.startswith("local") and not (extra or {}).get("spark.driver.memory"):
+        # In local mode the driver JVM is also the only executor.
+        builder = builder.config("spark.driver.memory", "8g")
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -63,3 +66,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     if spark.sparkContext.getCheckpointDir():
         return
     spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back, cutting its lineage.
+
+    Used for tables that several fits reuse: a lost executor then costs a
+    re-read of the checkpoint, not a recomputation of the whole plan.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
