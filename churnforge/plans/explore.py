@@ -324,6 +324,19 @@ def rounded_step_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.nice_histogram(cleaned_subscribers(spark, base_dir), ["tenure", "monthly_charges"], 30)
 
 
+ROUNDED_STEP_HISTOGRAMS_SQL = f"""WITH {CLEAN_CTE},
+v AS (SELECT column_name, v FROM (SELECT tenure::DOUBLE AS tenure, monthly_charges FROM clean)
+      UNPIVOT (v FOR column_name IN (tenure, monthly_charges))),
+r AS (SELECT column_name, min(v) AS lo, max(v) AS hi FROM v GROUP BY column_name),
+s AS (SELECT CASE WHEN k >= 0 THEN m * pow(10, k) ELSE m / pow(10, -k) END AS step
+      FROM (VALUES (1.0), (2.0), (5.0)) a(m), (SELECT range AS k FROM range(-12, 20)) b),
+st AS (SELECT column_name, CASE WHEN lo = hi THEN 1.0
+         ELSE min(step) FILTER (WHERE ceil(hi / step) - floor(lo / step) <= 30) END AS step
+       FROM r, s GROUP BY column_name, lo, hi)
+SELECT column_name, floor(v / step) * step AS start, step, count(*) AS count
+FROM v JOIN st USING (column_name) GROUP BY ALL"""
+
+
 def box_plot_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of tenure and monthly charges per churn class."""
     return S.box_stats(labelled(cleaned_subscribers(spark, base_dir)), ["tenure", "monthly_charges"], "churn")

@@ -26,6 +26,7 @@ CASES = [
     ("mean_by_churn", E.mean_by_churn, E.MEAN_BY_CHURN_SQL),
     ("equal_width_histograms", E.equal_width_histograms, E.EQUAL_WIDTH_HISTOGRAMS_SQL),
     ("box_plot_stats", E.box_plot_stats, E.BOX_PLOT_STATS_SQL),
+    ("rounded_step_histograms", E.rounded_step_histograms, E.ROUNDED_STEP_HISTOGRAMS_SQL),
     ("churn_density_curves", E.churn_density_curves, E.CHURN_DENSITY_CURVES_SQL),
     ("charge_tenure_density_grid", E.charge_tenure_density_grid, E.CHARGE_TENURE_DENSITY_GRID_SQL),
     ("numeric_correlation_matrix", E.numeric_correlation_matrix, E.NUMERIC_CORRELATION_MATRIX_SQL),
