@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge import presets as P
-from churnforge.functions.columns import valid_score
+from churnforge.functions.columns import canonical_text
 from churnforge.operators import business as B
 from churnforge.operators.clean import conform_churn_requests, dedupe
 from churnforge.operators.relational import bucketed_row_number, top_k
@@ -318,3 +318,36 @@ SELECT request_id, customer_id, false AS generated FROM r WHERE customer_id IS N
 UNION ALL
 SELECT request_id, printf('CUST_%05d', row_number() OVER (ORDER BY received_at, request_id)), true
 FROM r WHERE customer_id IS NULL"""
+
+
+def segment_revenue_at_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue at risk per model and contract / payment segment, to target retention budgets.
+
+    Same rule as ``revenue_at_risk`` within each segment: at-risk count times
+    the segment's mean monthly charge; a null segment value is its own segment.
+    """
+    subs = dedupe(read_table(spark, base_dir, "subscribers").select(
+        P.ID, "monthly_charges", "contract", "payment_method"), [P.ID])
+    cleaned = subs.select(P.ID, "monthly_charges",
+                          *[canonical_text(c, P.CANONICAL_VALUES[c]).alias(c) for c in ("contract", "payment_method")])
+    joined = distinct_scores(spark, base_dir).select("model_id", P.ID, "score").join(cleaned, P.ID)
+    long = joined.unpivot(["model_id", "score", "monthly_charges"], ["contract", "payment_method"],
+                          "dimension", "segment")
+    out = B.revenue_at_risk(long, ["model_id", "dimension", "segment"], "score", "monthly_charges")
+    return out.select("model_id", "dimension", "segment", "customers", "at_risk", "mean_charge", "revenue_at_risk",
+                      "potential_savings")
+
+
+SEGMENT_REVENUE_AT_RISK_SQL = f"""
+WITH u AS (SELECT DISTINCT customer_id, monthly_charges,
+             {canonical_sql('contract', P.CANONICAL_VALUES['contract'])} AS contract,
+             {canonical_sql('payment_method', P.CANONICAL_VALUES['payment_method'])} AS payment_method
+           FROM (SELECT DISTINCT * FROM subscribers)),
+j AS (SELECT s.model_id, s.score, u.* FROM (SELECT DISTINCT * FROM churn_scores) s JOIN u USING (customer_id)
+      WHERE s.score IS NOT NULL AND NOT isnan(s.score)),
+l AS (SELECT model_id, score, monthly_charges, dimension, segment
+      FROM j UNPIVOT INCLUDE NULLS (segment FOR dimension IN (contract, payment_method)))
+SELECT model_id, dimension, segment, count(*) AS customers, count(*) FILTER (WHERE score > 0.5) AS at_risk,
+       avg(monthly_charges) AS mean_charge, count(*) FILTER (WHERE score > 0.5) * avg(monthly_charges) AS revenue_at_risk,
+       0.2 * count(*) FILTER (WHERE score > 0.5) * avg(monthly_charges) AS potential_savings
+FROM l GROUP BY ALL"""

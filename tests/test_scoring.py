@@ -22,6 +22,7 @@ CASES = [
     ("retention_offers", S.retention_offers, S.RETENTION_OFFERS_SQL),
     ("conform_score_requests", S.conform_score_requests, S.CONFORM_SCORE_REQUESTS_SQL),
     ("number_unidentified_requests", S.number_unidentified_requests, S.NUMBER_UNIDENTIFIED_REQUESTS_SQL),
+    ("segment_revenue_at_risk", S.segment_revenue_at_risk, S.SEGMENT_REVENUE_AT_RISK_SQL),
 ]
 
 
@@ -63,3 +64,23 @@ def test_numbering_past_five_digits(spark):
     assert out.where(F.col("pos") != F.col("id") + 1).count() == 0
     last = out.select(F.format_string("CUST_%05d", F.max("pos")).alias("x")).first()["x"]
     assert last == "CUST_100500"
+
+
+def test_approx_quartiles_within_rank_error(spark, sf_mid):
+    import math
+
+    import duckdb
+
+    out = {(r["model_id"], r["split"]): r for r in S.approx_score_quartiles(spark, sf_mid).collect()}
+    con = duckdb.connect()
+    rows = con.execute(f"""SELECT model_id, split, list(score ORDER BY score) FROM
+        (SELECT DISTINCT * FROM '{sf_mid}/churn_scores.parquet') WHERE score IS NOT NULL AND NOT isnan(score)
+        GROUP BY ALL""").fetchall()
+    for model_id, split, scores in rows:
+        r = out[(model_id, split)]
+        n = len(scores)
+        assert r["n"] == n
+        for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.9, "p90")):
+            target = math.ceil(p * n)
+            ranks = [i + 1 for i, v in enumerate(scores) if v == r[name]]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
