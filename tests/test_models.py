@@ -103,3 +103,29 @@ def test_out_of_bag_r2(spark, sf_small):
     r = L.out_of_bag_r2(spark, sf_small, trees=20).first()
     n = spark.read.parquet(f"{sf_small}/compounds.parquet").dropna(subset=L.COMPOUND_FEATURES).count()
     assert r["rows_scored"] >= 0.99 * n and r["oob_r2"] < 1
+
+
+def test_pca_vote_bundle_round_trip(spark, sf_small):
+    import tempfile
+
+    from pyspark.ml.functions import array_to_vector
+
+    from churnforge.operators.reduce import fit_pca
+    from churnforge.plans.churn_features import churn_preparer
+    from churnforge.sources.bundles import Bundle, load_bundle, save_bundle
+
+    data = CB.labelled_split(spark, sf_small)
+    train = data.where(F.col("split") == "train")
+    prep = churn_preparer().fit(train)
+    pca = fit_pca(prep.transform(train), array_col="features_arr")
+    k = pca.components_for(0.95)
+    bundle = Bundle(prep, [], 0.37, "pca", "none", None, pca, k, prep.feature_names())
+    rows = bundle.model_input(train).withColumn("features", array_to_vector("model_arr"))
+    bundle.members = [MD.fit_random_forest(rows, trees=10), MD.fit_rbf_svm(rows, features_arr="model_arr",
+                                                                          components=50, max_iter=10)]
+    path = tempfile.mkdtemp(prefix="bundle-test-") + "/b"
+    save_bundle(spark, bundle, path)
+    again = load_bundle(spark, path)
+    a = {r["customer_id"]: (r["score"], r["predicted"]) for r in bundle.score(data).collect()}
+    b = {r["customer_id"]: (r["score"], r["predicted"]) for r in again.score(data).collect()}
+    assert a == b and again.threshold == 0.37 and again.pca_components == k
