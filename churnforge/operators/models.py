@@ -92,10 +92,13 @@ def fit_random_forest(train: DataFrame, trees: int = 100, max_depth: int | None
 
 def fit_gradient_boosting(train: DataFrame, iterations: int = 100, depth: int = 3, rate: float = 0.1,
                           seed: int = 42, features: str = "features", label: str = "label") -> FittedScorer:
-    """Log-loss gradient boosting of regression trees; lineage is checkpointed every 10 rounds."""
+    """Log-loss gradient boosting of regression trees; lineage is checkpointed every 10 rounds.
+
+    Shallow trees gain nothing from node-id caching, which costs a pass per level.
+    """
     ensure_checkpoint_dir(train.sparkSession)
     gbt = GBTClassifier(featuresCol=features, labelCol=label, maxIter=iterations, maxDepth=depth,
-                        stepSize=rate, lossType="logistic", seed=seed, maxBins=64, cacheNodeIds=True,
+                        stepSize=rate, lossType="logistic", seed=seed, maxBins=32, cacheNodeIds=False,
                         checkpointInterval=10)
     return FittedScorer(gbt.fit(train), features)
 
