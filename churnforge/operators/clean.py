@@ -60,14 +60,20 @@ def fill_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(medians[c][0]).cast("double")) for c in cols})
 
 
-def clean_subscribers(raw: DataFrame, fill_total: bool = True) -> DataFrame:
+def clean_subscribers(raw: DataFrame, fill_total: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
     """The cleaned customer table: one row per customer, typed and canonical.
 
-    The median used for missing totals is taken over all cleaned rows, before
-    any filter, so an explore view that filters later sees the same fill.
+    ``columns`` limits the output to the customer id and those columns; they
+    are chosen before deduplication, so the shuffle carries only what the
+    caller needs (the id keeps customers apart). The median used for missing
+    totals is taken over all cleaned customers, before any filter, so an
+    explore view that filters later sees the same fill.
     """
-    cleaned = clean_churn_columns(dedupe(raw, [P.ID])).select(*P.CLEAN_COLUMNS)
-    if fill_total:
+    if columns is not None:
+        raw = raw.select(P.ID, *[c for c in columns if c != P.ID])
+    order = [c for c in P.CLEAN_COLUMNS if c in raw.columns]
+    cleaned = clean_churn_columns(dedupe(raw, [P.ID])).select(*order)
+    if fill_total and "total_charges" in cleaned.columns:
         cleaned = fill_median(cleaned, ["total_charges"])
     return cleaned
 

@@ -31,9 +31,11 @@ TARGET_CORRELATION_COLUMNS = ["senior_citizen", "partner", "dependents", "tenure
 MEASURES = {"mean_tenure": "tenure", "mean_monthly": "monthly_charges", "mean_total": "total_charges"}
 
 
-def cleaned_subscribers(spark: SparkSession, base_dir: str, fill_total: bool = True) -> DataFrame:
-    """Subscribers read with the declared schema and cleaned."""
-    return C.clean_subscribers(read_table(spark, base_dir, "subscribers", declared=True), fill_total=fill_total)
+def cleaned_subscribers(spark: SparkSession, base_dir: str, fill_total: bool = True,
+                        columns: list[str] | None = None) -> DataFrame:
+    """Subscribers read with the declared schema and cleaned (only ``columns`` and the id, if given)."""
+    return C.clean_subscribers(read_table(spark, base_dir, "subscribers", declared=True), fill_total=fill_total,
+                               columns=columns)
 
 
 def labelled(df: DataFrame) -> DataFrame:
@@ -55,7 +57,8 @@ LOAD_SUBSCRIBERS_SQL = f"WITH {CLEAN_CTE} SELECT * FROM clean"
 def filter_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The explore view's filter: contract and internet lists, tenure and charge ranges."""
     df = C.filter_rows(
-        cleaned_subscribers(spark, base_dir),
+        cleaned_subscribers(spark, base_dir,
+                            columns=["contract", "internet_service", "tenure", "monthly_charges", "churn"]),
         isin={"contract": ["Month-to-month", "One year"], "internet_service": ["Fiber optic", "DSL"]},
         between={"tenure": (1, 24), "monthly_charges": (50.0, 100.0)})
     return df.select("customer_id", "contract", "internet_service", "tenure", "monthly_charges", "churn")
@@ -129,7 +132,7 @@ FROM c GROUP BY column_name"""
 
 def binary_flag_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Totals, ones, zeros and their percentages for the cleaned 0/1 flags."""
-    return S.binary_summary(cleaned_subscribers(spark, base_dir), FLAGS)
+    return S.binary_summary(cleaned_subscribers(spark, base_dir, columns=FLAGS), FLAGS)
 
 
 BINARY_FLAG_SUMMARY_SQL = f"""WITH {CLEAN_CTE},
@@ -193,7 +196,8 @@ SELECT split, churn::BIGINT AS churn, customers, customers / sum(customers) OVER
 
 def column_domains(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sorted distinct values of the cleaned categorical columns and the range of the numeric ones."""
-    return S.column_domains(cleaned_subscribers(spark, base_dir), P.CATEGORICAL, P.NUMERIC)
+    return S.column_domains(cleaned_subscribers(spark, base_dir, columns=P.CATEGORICAL + P.NUMERIC), P.CATEGORICAL,
+                            P.NUMERIC)
 
 
 COLUMN_DOMAINS_SQL = f"""WITH {CLEAN_CTE}
@@ -211,7 +215,7 @@ FROM (SELECT senior_citizen::DOUBLE AS senior_citizen, tenure::DOUBLE AS tenure,
 
 def headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers, churn rate in percent and mean tenure and charges of the cleaned base."""
-    df = cleaned_subscribers(spark, base_dir)
+    df = cleaned_subscribers(spark, base_dir, columns=["churn", *MEASURES.values()])
     return df.agg(F.count(F.lit(1)).alias("customers"), (F.lit(100.0) * F.avg("churn")).alias("churn_rate_pct"),
                   F.avg("tenure").alias("mean_tenure"), F.avg("monthly_charges").alias("mean_monthly"),
                   F.avg("total_charges").alias("mean_total"))
@@ -226,7 +230,7 @@ SELECT count(*) AS customers, 100.0 * avg(churn) AS churn_rate_pct, avg(tenure)
 
 def segment_churn_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers, churn rate and mean tenure and charges per value of each segment dimension."""
-    df = cleaned_subscribers(spark, base_dir)
+    df = cleaned_subscribers(spark, base_dir, columns=SEGMENT_DIMENSIONS + ["churn", *MEASURES.values()])
     return S.segment_kpis(df, SEGMENT_DIMENSIONS, "churn", MEASURES)
 
 
@@ -248,7 +252,8 @@ SEGMENT_CHURN_KPIS_SQL = f"""WITH {CLEAN_CTE}
 
 def churn_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers per category and churn class for the main dimensions."""
-    return S.crosstab_counts(cleaned_subscribers(spark, base_dir), CROSSTAB_DIMENSIONS, "churn")
+    return S.crosstab_counts(cleaned_subscribers(spark, base_dir, columns=CROSSTAB_DIMENSIONS + ["churn"]),
+                             CROSSTAB_DIMENSIONS, "churn")
 
 
 CHURN_CROSSTAB_SQL = f"""WITH {CLEAN_CTE}
@@ -260,7 +265,7 @@ WHERE churn IS NOT NULL GROUP BY ALL"""
 
 def churn_share_within_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of churned and retained customers inside each segment."""
-    df = labelled(cleaned_subscribers(spark, base_dir))
+    df = labelled(cleaned_subscribers(spark, base_dir, columns=SHARE_DIMENSIONS + ["churn"]))
     return S.share_within_group(df, SHARE_DIMENSIONS, "churn").select(
         "dimension", "value", "churn", "customers", "share")
 
@@ -275,7 +280,8 @@ SELECT dimension, value, churn, customers,
 
 def top_churn_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """The value with the highest churn rate in each categorical dimension."""
-    return S.top_segment(labelled(cleaned_subscribers(spark, base_dir)), P.CATEGORICAL, "churn")
+    df = labelled(cleaned_subscribers(spark, base_dir, columns=P.CATEGORICAL + ["churn"]))
+    return S.top_segment(df, P.CATEGORICAL, "churn")
 
 
 TOP_CHURN_SEGMENTS_SQL = f"""WITH {CLEAN_CTE},
@@ -288,7 +294,8 @@ QUALIFY row_number() OVER (PARTITION BY dimension ORDER BY churn_rate DESC, valu
 
 def mean_by_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean tenure, monthly and total charge of churned against retained customers."""
-    return S.mean_by_label(labelled(cleaned_subscribers(spark, base_dir)), "churn", MEASURES)
+    df = labelled(cleaned_subscribers(spark, base_dir, columns=["churn", *MEASURES.values()]))
+    return S.mean_by_label(df, "churn", MEASURES)
 
 
 MEAN_BY_CHURN_SQL = f"""WITH {CLEAN_CTE}
@@ -300,7 +307,8 @@ SELECT churn, count(*) AS customers, avg(tenure) AS mean_tenure, avg(monthly_cha
 
 def equal_width_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Thirty equal-width bins of tenure, monthly and total charges, empty bins included."""
-    return S.histogram(cleaned_subscribers(spark, base_dir), ["tenure", "monthly_charges", "total_charges"], 30)
+    cols = ["tenure", "monthly_charges", "total_charges"]
+    return S.histogram(cleaned_subscribers(spark, base_dir, columns=cols), cols, 30)
 
 
 EQUAL_WIDTH_HISTOGRAMS_SQL = f"""WITH {CLEAN_CTE},
@@ -321,7 +329,8 @@ FROM g LEFT JOIN c USING (column_name, bin)"""
 
 def rounded_step_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tenure and monthly charge histograms on round bin edges, at most thirty bins."""
-    return S.nice_histogram(cleaned_subscribers(spark, base_dir), ["tenure", "monthly_charges"], 30)
+    cols = ["tenure", "monthly_charges"]
+    return S.nice_histogram(cleaned_subscribers(spark, base_dir, columns=cols, fill_total=False), cols, 30)
 
 
 ROUNDED_STEP_HISTOGRAMS_SQL = f"""WITH {CLEAN_CTE},
@@ -339,7 +348,8 @@ FROM v JOIN st USING (column_name) GROUP BY ALL"""
 
 def box_plot_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of tenure and monthly charges per churn class."""
-    return S.box_stats(labelled(cleaned_subscribers(spark, base_dir)), ["tenure", "monthly_charges"], "churn")
+    df = labelled(cleaned_subscribers(spark, base_dir, columns=["tenure", "monthly_charges", "churn"]))
+    return S.box_stats(df, ["tenure", "monthly_charges"], "churn")
 
 
 BOX_PLOT_STATS_SQL = f"""WITH {CLEAN_CTE},
@@ -356,7 +366,7 @@ FROM l JOIN q USING (column_name, churn) GROUP BY column_name, churn, q1, median
 
 def churn_density_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gaussian kernel density of monthly charges per churn class on a 200-point grid."""
-    df = labelled(cleaned_subscribers(spark, base_dir))
+    df = labelled(cleaned_subscribers(spark, base_dir, columns=["monthly_charges", "churn"]))
     return S.kde(df, "monthly_charges", "churn", 200)
 
 
@@ -372,7 +382,7 @@ FROM g JOIN v USING (churn) GROUP BY g.churn, point, x, n"""
 
 def charge_tenure_density_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers per churn class on a 20 x 20 grid of tenure and monthly charge."""
-    df = labelled(cleaned_subscribers(spark, base_dir))
+    df = labelled(cleaned_subscribers(spark, base_dir, columns=["tenure", "monthly_charges", "churn"]))
     return S.scatter_density(df, "tenure", "monthly_charges", "churn", 20, "tenure_bin", "charge_bin")
 
 
@@ -389,7 +399,8 @@ FROM v, r GROUP BY ALL"""
 
 def numeric_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of every pair of cleaned numeric columns, long form."""
-    return S.correlation_matrix(cleaned_subscribers(spark, base_dir), CORRELATION_COLUMNS)
+    df = cleaned_subscribers(spark, base_dir, columns=CORRELATION_COLUMNS)
+    return S.correlation_matrix(df, CORRELATION_COLUMNS)
 
 
 def _corr_sql(a: str, b: str) -> str:
@@ -406,7 +417,8 @@ d AS (SELECT {', '.join(f'{c}::DOUBLE AS {c}' for c in CORRELATION_COLUMNS)} FRO
 
 def churn_target_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Signed correlation of each numeric and flag column with churn, strongest positive first."""
-    return S.target_correlation(cleaned_subscribers(spark, base_dir), TARGET_CORRELATION_COLUMNS, "churn")
+    df = cleaned_subscribers(spark, base_dir, columns=TARGET_CORRELATION_COLUMNS + ["churn"])
+    return S.target_correlation(df, TARGET_CORRELATION_COLUMNS, "churn")
 
 
 CHURN_TARGET_CORRELATION_SQL = f"""WITH {CLEAN_CTE},
