@@ -27,3 +27,32 @@ def test_restart_does_not_repeat(spark, sf_small):
     counts1 = ST.stream_risk_tier_counts(spark, sf_small, out_dir=out + "/c").agg(F.sum("requests")).first()[0]
     counts2 = ST.stream_risk_tier_counts(spark, sf_small, out_dir=out + "/c").agg(F.sum("requests")).first()[0]
     assert counts1 == counts2 == first
+
+
+def test_new_files_are_scored_once_across_restarts(spark, odd_dir):
+    from churnforge.plans.streams import _scorecard
+    from churnforge.streaming import requests as R
+
+    weights, threshold = _scorecard(spark, odd_dir)
+    requests = spark.read.parquet(f"{odd_dir}/score_requests.parquet")
+    root = tempfile.mkdtemp(prefix="stream-files-")
+    src = f"{root}/incoming"
+    # Four arrival files cut by request id; resent copies land in different files.
+    parts = requests.withColumn("_f", F.abs(F.xxhash64("request_id", "received_at")) % 4)
+    for k in range(2):
+        parts.where(F.col("_f") == k).drop("_f").coalesce(1).write.parquet(f"{src}/file{k}")
+    sink, ck = f"{root}/sink", f"{root}/checkpoint"
+
+    def run() -> None:
+        stream = R.request_stream(spark, f"{src}/*", pattern="*.parquet", max_files_per_trigger=1)
+        R.start_scoring(R.scored_requests(stream, weights, threshold), sink, ck).awaitTermination()
+
+    run()
+    first = spark.read.parquet(sink).count()
+    for k in range(2, 4):
+        parts.where(F.col("_f") == k).drop("_f").coalesce(1).write.parquet(f"{src}/file{k}")
+    run()
+    out = spark.read.parquet(sink)
+    assert out.count() >= first
+    assert out.groupBy("request_id").count().where(F.col("count") > 1).count() == 0
+    assert out.count() == requests.select("request_id").distinct().count()
