@@ -79,16 +79,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def write_csv(df: DataFrame, path: str, compression: str | None = None) -> None:
-    """UTF-8 CSV with a header row and no index column, one file per partition."""
-    writer = df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+    """UTF-8 CSV with a header row and no index column, one file per partition.
+
+    ``path`` must not exist yet: existing data is never replaced.
+    """
+    writer = df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8")
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table; the caller owns ``path``."""
-    writer = df.write.mode("overwrite")
+    """Write a Parquet table to a new ``path`` (existing data is never replaced)."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
