@@ -351,3 +351,33 @@ SELECT model_id, dimension, segment, count(*) AS customers, count(*) FILTER (WHE
        avg(monthly_charges) AS mean_charge, count(*) FILTER (WHERE score > 0.5) * avg(monthly_charges) AS revenue_at_risk,
        0.2 * count(*) FILTER (WHERE score > 0.5) * avg(monthly_charges) AS potential_savings
 FROM l GROUP BY ALL"""
+
+
+def request_latency_profile(spark: SparkSession, base_dir: str, late_minutes: int = 10) -> DataFrame:
+    """Arrival delay of scoring requests per channel: late arrivals and client clock skew.
+
+    The delay is ``received_at - sent_at`` in exact microseconds; a request is
+    late beyond ``late_minutes`` and skewed when it was sent after it arrived.
+    The null channel is its own group.
+    """
+    req = dedupe(read_table(spark, base_dir, "score_requests").select("request_id", "channel", "sent_at",
+                                                                     "received_at"), ["request_id"])
+    delay_us = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("sent_at").cast("timestamp"))
+    d = req.select("channel", delay_us.alias("_us"))
+    late = F.col("_us") > F.lit(late_minutes * 60 * 1_000_000)
+    out = d.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(late).alias("late_requests"),
+        F.count_if(F.col("_us") < 0).alias("skewed_requests"), (F.avg("_us") / F.lit(1e6)).alias("mean_delay_seconds"),
+        (F.max("_us") / F.lit(1e6)).alias("max_delay_seconds"))
+    return out.select("channel", "requests", "late_requests", (F.col("late_requests") / F.col("requests")).alias(
+        "late_share"), "skewed_requests", "mean_delay_seconds", "max_delay_seconds")
+
+
+REQUEST_LATENCY_PROFILE_SQL = """
+WITH r AS (SELECT DISTINCT request_id, channel, sent_at, received_at FROM score_requests),
+d AS (SELECT channel, epoch_us(received_at) - epoch_us(sent_at) AS us FROM r)
+SELECT channel, count(*) AS requests, count(*) FILTER (WHERE us > 600000000) AS late_requests,
+       count(*) FILTER (WHERE us > 600000000) / count(*) AS late_share,
+       count(*) FILTER (WHERE us < 0) AS skewed_requests, avg(us) / 1e6 AS mean_delay_seconds,
+       max(us) / 1e6 AS max_delay_seconds
+FROM d GROUP BY channel"""

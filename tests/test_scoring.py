@@ -23,6 +23,7 @@ CASES = [
     ("conform_score_requests", S.conform_score_requests, S.CONFORM_SCORE_REQUESTS_SQL),
     ("number_unidentified_requests", S.number_unidentified_requests, S.NUMBER_UNIDENTIFIED_REQUESTS_SQL),
     ("segment_revenue_at_risk", S.segment_revenue_at_risk, S.SEGMENT_REVENUE_AT_RISK_SQL),
+    ("request_latency_profile", S.request_latency_profile, S.REQUEST_LATENCY_PROFILE_SQL),
 ]
 
 
