@@ -276,14 +276,26 @@ def scenario_impact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Models ranked per split by F1 at their own threshold, with accuracy and ROC-AUC."""
-    scored = with_model_threshold(spark, base_dir)
-    counts = M.confusion_counts(scored, [*GROUP, "model_name", "threshold"], F.col("threshold"))
-    ar = M.areas(M.curve_points(scored.drop("model_name", "threshold"), GROUP), GROUP)
-    tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
+    """Models ranked per split by F1 at their own threshold, with accuracy and ROC-AUC.
+
+    One pass over the scored rows: they are reduced to counts per distinct
+    score, from which both the area and the confusion counts at each model's
+    threshold follow.
+    """
+    points = M.curve_points(scored_rows(spark, base_dir), GROUP)
+    ar = M.areas(points, GROUP)
+    reg = models(spark, base_dir).select("model_id", "model_name", "threshold")
+    at = points.join(reg, "model_id")
+    hit = F.col("score") >= F.col("threshold")
+    counts = at.groupBy(*GROUP, "model_name", "threshold", "P", "N").agg(
+        F.sum(F.when(hit, F.col("pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(hit, F.col("neg")).otherwise(0)).alias("fp"))
+    tp, fp = F.col("tp"), F.col("fp")
+    fn, tn = F.col("P") - tp, F.col("N") - fp
+    rows = F.col("P") + F.col("N")
     board = counts.join(ar, GROUP).select(
-        "model_id", "model_name", "split", "rows", "threshold", safe_ratio(tp + tn, F.col("rows")).alias("accuracy"),
-        safe_ratio(2 * tp, 2 * tp + fp + fn).alias("f1"), "roc_auc")
+        "model_id", "model_name", "split", rows.alias("rows"), "threshold",
+        safe_ratio(tp + tn, rows).alias("accuracy"), safe_ratio(2 * tp, 2 * tp + fp + fn).alias("f1"), "roc_auc")
     # At most one row per model and split: a small table.
     w = Window.partitionBy("split").orderBy(F.col("f1").desc(), F.col("model_id"))
     return board.withColumn("rank", F.row_number().over(w).cast("int"))
