@@ -182,15 +182,19 @@ def grid_index(score: Column, steps: int = GRID_STEPS) -> Column:
 
 
 def threshold_sweep(scored: DataFrame, by: Sequence[str], steps: int = GRID_STEPS,
-                    score: str = "score", label: str = "label") -> DataFrame:
+                    score: str = "score", label: str = "label", counted: bool = False) -> DataFrame:
     """F1, precision and recall at every grid threshold i / steps, for every group, in one scan.
 
     Each score falls in the bucket of the highest grid threshold it reaches;
     a descending running sum over the ``steps + 1`` buckets gives TP and FP.
+    With ``counted`` the input already holds ``pos`` and ``neg`` per score.
     """
     step = 1.0 / steps
-    bucketed = scored.groupBy(*by, grid_index(F.col(score), steps).alias("grid_index")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    if counted:
+        sums = [F.sum("pos").alias("pos"), F.sum("neg").alias("neg")]
+    else:
+        sums = [F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")]
+    bucketed = scored.groupBy(*by, grid_index(F.col(score), steps).alias("grid_index")).agg(*sums)
     totals = bucketed.groupBy(*by).agg(F.sum("pos").alias("P"))
     grid = totals.select(*by, "P", F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("grid_index"))
     full = grid.join(bucketed.where(F.col("grid_index") >= 0), [*by, "grid_index"], "left").fillna(0, ["pos", "neg"])
@@ -222,3 +226,12 @@ def recall_target_threshold(sweep: DataFrame, by: Sequence[str], target: float =
                  F.when(ok, F.struct((-F.col("f1")).alias("nf1"), F.col("grid_index")))).alias("b"))
     return best.select(*by, F.coalesce(F.col("b.threshold"), F.lit(0.5)).alias("threshold"),
                        F.coalesce(F.col("b.f1"), F.lit(-1.0)).alias("f1"), F.col("b.recall").alias("recall"))
+
+
+def counts_at_threshold(points: DataFrame, by: Sequence[str], threshold: Column) -> DataFrame:
+    """TP, FP, FN, TN per group from per-score counts (``pos``, ``neg``, ``P``, ``N``) at ``score >= threshold``."""
+    hit = F.col("score") >= threshold
+    agg = points.groupBy(*by, "P", "N").agg(F.sum(F.when(hit, F.col("pos")).otherwise(0)).alias("tp"),
+                                            F.sum(F.when(hit, F.col("neg")).otherwise(0)).alias("fp"))
+    return agg.select(*by, (F.col("P") + F.col("N")).alias("rows"), "tp", "fp", (F.col("P") - F.col("tp")).alias("fn"),
+                      (F.col("N") - F.col("fp")).alias("tn"))

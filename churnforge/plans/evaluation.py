@@ -213,19 +213,23 @@ FROM grp LEFT JOIN b USING (model_id, split)"""
 
 
 def tuned_threshold_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Threshold tuned on validation F1, then quality on validation and test at that threshold."""
-    scored = scored_rows(spark, base_dir).transform(materialize)
-    val = scored.where(F.col("split") == "validation")
-    tuned = M.best_f1_threshold(M.threshold_sweep(val, ["model_id"]), ["model_id"]).select(
+    """Threshold tuned on validation F1, then quality on validation and test at that threshold.
+
+    The scored rows are reduced once to counts per distinct score; the sweep,
+    the confusion counts and the areas all read that smaller table.
+    """
+    scored = scored_rows(spark, base_dir).where(F.col("split").isin("validation", "test"))
+    points = M.curve_points(scored, GROUP).transform(materialize)
+    val = points.where(F.col("split") == "validation")
+    tuned = M.best_f1_threshold(M.threshold_sweep(val, ["model_id"], counted=True), ["model_id"]).select(
         "model_id", F.col("threshold").alias("tuned"))
-    eval_rows = scored.where(F.col("split").isin("validation", "test"))
     # One row per model: bounded by the registry size.
-    thr = eval_rows.select("model_id").distinct().join(tuned, "model_id", "left").select(
+    thr = points.select("model_id").distinct().join(tuned, "model_id", "left").select(
         "model_id", F.coalesce("tuned", F.lit(0.5)).alias("threshold_used"))
-    with_t = eval_rows.join(F.broadcast(thr), "model_id")
-    counts = M.confusion_counts(with_t, [*GROUP, "threshold_used"], F.col("threshold_used"))
+    with_t = points.join(F.broadcast(thr), "model_id")
+    counts = M.counts_at_threshold(with_t, [*GROUP, "threshold_used"], F.col("threshold_used"))
     quality = M.binary_metrics(counts, [*GROUP, "threshold_used"])
-    ar = M.areas(M.curve_points(eval_rows, GROUP), GROUP)
+    ar = M.areas(points, GROUP)
     return quality.join(ar, GROUP).select(*GROUP, "threshold_used", "accuracy", "precision", "recall", "f1",
                                           "roc_auc", "average_precision")
 
@@ -285,17 +289,12 @@ def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     points = M.curve_points(scored_rows(spark, base_dir), GROUP)
     ar = M.areas(points, GROUP)
     reg = models(spark, base_dir).select("model_id", "model_name", "threshold")
-    at = points.join(reg, "model_id")
-    hit = F.col("score") >= F.col("threshold")
-    counts = at.groupBy(*GROUP, "model_name", "threshold", "P", "N").agg(
-        F.sum(F.when(hit, F.col("pos")).otherwise(0)).alias("tp"),
-        F.sum(F.when(hit, F.col("neg")).otherwise(0)).alias("fp"))
-    tp, fp = F.col("tp"), F.col("fp")
-    fn, tn = F.col("P") - tp, F.col("N") - fp
-    rows = F.col("P") + F.col("N")
+    counts = M.counts_at_threshold(points.join(reg, "model_id"), [*GROUP, "model_name", "threshold"],
+                                   F.col("threshold"))
+    tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
     board = counts.join(ar, GROUP).select(
-        "model_id", "model_name", "split", rows.alias("rows"), "threshold",
-        safe_ratio(tp + tn, rows).alias("accuracy"), safe_ratio(2 * tp, 2 * tp + fp + fn).alias("f1"), "roc_auc")
+        "model_id", "model_name", "split", "rows", "threshold", safe_ratio(tp + tn, F.col("rows")).alias("accuracy"),
+        safe_ratio(2 * tp, 2 * tp + fp + fn).alias("f1"), "roc_auc")
     # At most one row per model and split: a small table.
     w = Window.partitionBy("split").orderBy(F.col("f1").desc(), F.col("model_id"))
     return board.withColumn("rank", F.row_number().over(w).cast("int"))
