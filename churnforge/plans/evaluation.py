@@ -263,7 +263,8 @@ def scenario_impact(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The baseline's three figures are one row, read once and used as literals.
     """
-    test = tuned_threshold_evaluation(spark, base_dir).where(F.col("split") == "test")
+    # One row per model: computed once, read for the baseline and for the others.
+    test = tuned_threshold_evaluation(spark, base_dir).where(F.col("split") == "test").transform(materialize)
     reg = models(spark, base_dir).select("model_id", "model_name", "scenario", "resampling")
     named = test.join(reg, "model_id")
     base = named.where(F.col("model_name") == "logistic_baseline").select(
