@@ -212,7 +212,8 @@ def conform_schema(df: DataFrame, numeric: Sequence[str], categorical: Sequence[
     for c in categorical:
         if c not in df.columns:
             if c == "multiple_lines" and "phone_service" in df.columns:
-                out[c] = F.when(folded("phone_service") == "no", F.lit("No phone service")).otherwise(F.lit(text_default))
+                no_phone = folded("phone_service") == "no"
+                out[c] = F.when(no_phone, F.lit("No phone service")).otherwise(F.lit(text_default))
             else:
                 out[c] = F.lit(text_default)
     return df.withColumns(out) if out else df

@@ -229,7 +229,8 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
         return spark.createDataFrame([], "column_name string, bin int, lower double, upper double, count bigint")
     long = long_values(df, list(ranges)).where(F.col("v").isNotNull())
     # One row per column: a broadcast bounded by the number of columns.
-    edges = spark.createDataFrame([(c, lo, hi) for c, (lo, hi) in ranges.items()], "column_name string, lo double, hi double")
+    edges = spark.createDataFrame([(c, lo, hi) for c, (lo, hi) in ranges.items()],
+                                  "column_name string, lo double, hi double")
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     b = F.least(F.greatest(F.floor((F.col("v") - F.col("lo")) / width) + 1, F.lit(1)), F.lit(bins)).cast("int")
     binned = long.join(F.broadcast(edges), "column_name").select("column_name", b.alias("bin"))
@@ -237,7 +238,8 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
     grid = edges.select("column_name", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return grid.join(counts, ["column_name", "bin"], "left").select(
         "column_name", F.col("bin").cast("int").alias("bin"), (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
-        (F.col("lo") + F.col("bin") * width).alias("upper"), F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
+        (F.col("lo") + F.col("bin") * width).alias("upper"),
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
 def nice_step(lo: float, hi: float, max_bins: int = 30) -> float:

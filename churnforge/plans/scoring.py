@@ -274,7 +274,8 @@ def _conform_sql() -> str:
         if c in P.CANONICAL_VALUES:
             expr = f"coalesce({canonical_sql(c, P.CANONICAL_VALUES[c], strip_sql(c))}, 'No')"
             if c == "multiple_lines":
-                phone = f"coalesce({canonical_sql('phone_service', P.CANONICAL_VALUES['phone_service'], strip_sql('phone_service'))}, 'No')"
+                phone_text = canonical_sql('phone_service', P.CANONICAL_VALUES['phone_service'], strip_sql('phone_service'))
+                phone = f"coalesce({phone_text}, 'No')"
                 expr = f"CASE WHEN multiple_lines IS NULL AND {phone} = 'No' THEN 'No phone service' ELSE {expr} END"
         elif c in ("senior_citizen", "tenure"):
             expr = f"coalesce({c}, 0)"
