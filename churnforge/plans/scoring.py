@@ -363,7 +363,8 @@ def request_latency_profile(spark: SparkSession, base_dir: str, late_minutes: in
     """
     req = dedupe(read_table(spark, base_dir, "score_requests").select("request_id", "channel", "sent_at",
                                                                      "received_at"), ["request_id"])
-    delay_us = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("sent_at").cast("timestamp"))
+    # Wall-clock timestamps without a zone: the difference needs no time zone.
+    delay_us = F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("received_at"))
     d = req.select("channel", delay_us.alias("_us"))
     late = F.col("_us") > F.lit(late_minutes * 60 * 1_000_000)
     out = d.groupBy("channel").agg(

@@ -40,8 +40,8 @@ SUBSCRIBERS_SCHEMA = T.StructType(
 SCORE_REQUESTS_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("sent_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("sent_at", T.TimestampNTZType()),
         T.StructField("channel", T.StringType()),
         T.StructField("customer_id", T.StringType()),
     ]
