@@ -56,3 +56,17 @@ def test_new_files_are_scored_once_across_restarts(spark, odd_dir):
     assert out.count() >= first
     assert out.groupBy("request_id").count().where(F.col("count") > 1).count() == 0
     assert out.count() == requests.select("request_id").distinct().count()
+
+
+def test_request_times_ignore_session_time_zone(spark, odd_dir):
+    from churnforge.plans import scoring as S
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_matches_sql(S.request_latency_profile(spark, odd_dir), S.REQUEST_LATENCY_PROFILE_SQL, odd_dir)
+        assert_matches_sql(S.number_unidentified_requests(spark, odd_dir), S.NUMBER_UNIDENTIFIED_REQUESTS_SQL,
+                           odd_dir)
+        assert_matches_sql(ST.score_request_stream(spark, odd_dir), ST.SCORE_REQUEST_STREAM_SQL, odd_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
