@@ -7,13 +7,14 @@ are candidates; those whose estimated similarity, corrected for chance agreement
 registers, is far below the threshold are dropped, and all others are confirmed on their full shingle sets.
 
 Equal shingle sets count once. In a band's group of documents only the first is compared with each of the others, so
-a group of any size costs as many comparisons as it has members. Groups that this leaves in more than one
-component are then searched for the links between their components.
+a group of any size costs as many comparisons as it has members. Where this leaves a group in more than one
+component, the links between them are found by comparing parities of the shingle sets, block by block and without loss.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,9 @@ MANTISSA_BITS = 10
 ESTIMATE_MARGIN = 0.2
 #: Members of a candidate group that are confirmed in one task, with a copy of the document they are compared with.
 CONFIRMED_TOGETHER = 500
+#: Bits of the parity of a shingle set, and documents of a band that are compared with as many others in one step.
+PARITY_BITS = 2_048
+BLOCK_DOCUMENTS = 4_096
 #: Most document ids that are broadcast, 8 bytes each.
 BROADCAST_IDS = 500_000
 
@@ -82,11 +86,11 @@ def similarity_estimate(a: Column, b: Column) -> Column:
 
 
 def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_hash`` (equal for equal sets only; null for empty ones), ``registers`` and ``bands``."""
+    """``doc_id``, ``n_shingles``, ``set_hash`` (equal for equal sets only; null for empty ones), ``registers``, ``bands``, ``parity``."""
 
     def start():
         def sketch(ids, texts):
-            columns = [ids, [], [], [], []]
+            columns = [ids, [], [], [], [], []]
             for text in texts:
                 shingles = shingle_set(text, shingle_words)
                 columns[1].append(len(shingles))
@@ -103,12 +107,13 @@ def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
                 for register in registers.reshape(BANDS, -1).T:
                     bands = _mix(bands * _PRIMES[2] + register.astype(np.uint64))
                 columns[4].append(bands.view(np.int64))
+                columns[5].append(parity_bits(shingles))
             return columns
 
         return sketch
 
     return map_columns(docs.select("doc_id", "text"), start, {
-        "doc_id": "long", "n_shingles": "long", "set_hash": "binary", "registers": "array<int>", "bands": "array<long>"})
+        "doc_id": "long", "n_shingles": "long", "set_hash": "binary", "registers": "array<int>", "bands": "array<long>", "parity": "binary"})
 
 
 def confirm_links(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -146,6 +151,66 @@ def confirm_links(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent
     return sorted_texts.mapInArrow(confirm, "a long, b long")
 
 
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """For each value of the last bits of the hashes, whether an odd number of them has it."""
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def pairs_between(components: np.ndarray, sizes: np.ndarray, parities: np.ndarray, sides: np.ndarray, percent: int) -> np.ndarray:
+    """Rows (i, j) in different components, and on different sides if there are two, that may be linked.
+
+    The bits in which two parities differ are never more than the shingles that only one of the sets has, so no link is
+    lost, and few pairs are left that aren't one.
+    """
+    left, right = (np.flatnonzero(sides == side) for side in (sides.min(), sides.max()))
+    most = (100 - percent) / (100 + percent)
+    step, found = max(1, 1_000_000 // (len(right) * parities.shape[1])), []
+    for at in range(0, len(left), step):
+        rows = left[at:at + step, None]
+        apart = np.bitwise_count(parities[rows] ^ parities[right]).sum(axis=2, dtype=np.int64)
+        near = (apart <= most * (sizes[rows] + sizes[right]) + 1e-6) & (components[rows] != components[right])
+        i, j = np.nonzero(near)
+        found.append(np.column_stack([rows[i, 0], right[j]]))
+    return np.concatenate(found)
+
+
+def links_between_components(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that may be linked though they share a band and not a component; no link is missing.
+
+    ``placed`` has band, doc, component, n_shingles and parity. A band's documents are compared in blocks of
+    ``BLOCK_DOCUMENTS``, each pair of blocks by itself, so no task has to hold a large group.
+    """
+    blocks = placed.groupBy("band").agg(F.floor(F.count("*") / BLOCK_DOCUMENTS).alias("last"))
+    block = F.pmod(F.xxhash64("doc"), F.col("last") + 1)
+    dealt = (placed.join(blocks, "band").withColumn("side", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
+             .select("band", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"),
+                     "side", "doc", "component", "n_shingles", "parity"))
+    keys = ["band", "low", "high"]
+    count = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in chain(batches, [None]):
+            table = pa.Table.from_batches([x for x in (rest, batch) if x is not None]).combine_chunks() if rest or batch else None
+            if table is None or not table.num_rows:
+                continue
+            columns = {name: table[name].to_numpy() for name in table.column_names if name != "parity"}
+            parity = np.frombuffer(b"".join(table["parity"].to_pylist()), np.uint64).reshape(table.num_rows, -1)
+            ends = np.flatnonzero(np.any([np.diff(columns[key]) != 0 for key in keys], axis=0)) + 1
+            ends = [0, *ends, *([table.num_rows] if batch is None else [])]
+            links = [np.empty((0, 2), np.int64)]
+            for first, end in zip(ends, ends[1:]):
+                own = {name: column[first:end] for name, column in columns.items()}
+                rows = pairs_between(own["component"], own["n_shingles"], parity[first:end], own["side"], percent)
+                links.append(np.sort(own["doc"][rows], axis=1))
+            rest = table.slice(ends[-1]).to_batches()[0] if batch is not None else None
+            found = np.unique(np.concatenate(links), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    return dealt.repartition(count, *keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -156,34 +221,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     sketches = materialize(sketch_documents(docs, shingle_words))
     sets = materialize(sketches.where("doc_id is not null and set_hash is not null").groupBy("set_hash")
-                       .agg(F.min_by(F.struct("registers", "bands"), "doc_id").alias("sketch"), F.min("doc_id").alias("doc")))
-    banded = sets.select("doc", "sketch.registers", F.explode("sketch.bands").alias("band"))
+                       .agg(F.min_by(F.struct("n_shingles", "registers", "parity", "bands"), "doc_id").alias("sketch"), F.min("doc_id").alias("doc")))
+    registers = sets.select("doc", "sketch.registers")
+    banded = sets.select("doc", F.explode("sketch.bands").alias("band"))
+    firsts = banded.groupBy("band").agg(F.min("doc").alias("first"), F.count("*").alias("members")).where("members > 1")
+    shared = materialize(banded.join(firsts.select("band", "first"), "band"))
     threshold = percent / 100 - ESTIMATE_MARGIN
 
-    firsts = banded.groupBy("band").agg(F.min("doc").alias("a"), F.count("*").alias("members")).where("members > 1")
-    leaders = firsts.join(sets.select(F.col("doc").alias("a"), F.col("sketch.registers").alias("first")), "a")
-    close = similarity_estimate(F.col("first"), F.col("registers")) >= threshold
-    pairs = materialize(banded.join(leaders, "band").where("a <> doc").where(close).select("a", F.col("doc").alias("b")).distinct())
+    pairs = shared.where("first <> doc").select(F.col("first").alias("a"), F.col("doc").alias("b")).distinct()
+    pairs = materialize(pairs.join(registers.select(F.col("doc").alias("a"), F.col("registers").alias("a_registers")), "a")
+                        .join(registers.select(F.col("doc").alias("b"), F.col("registers").alias("b_registers")), "b")
+                        .where(similarity_estimate(F.col("a_registers"), F.col("b_registers")) >= threshold).select("a", "b"))
     links = materialize(confirm_links(docs, pairs, shingle_words, percent))
 
-    for every in (False, True):
-        components = connected_components(links)
-        placed = (banded.join(firsts.select("band"), "band", "left_semi")
-                  .join(components, F.col("doc") == F.col("node"), "left")
-                  .select("band", "doc", "registers", F.coalesce("component", "doc").alias("component")))
-        split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        open_ = materialize(placed.join(split.select("band"), "band", "left_semi"))
-        if open_.isEmpty():
-            break
-        other = open_.select("band", F.col("doc").alias("b"), F.col("registers").alias("b_registers"), F.col("component").alias("b_component"))
-        apart = (open_.join(other, "band").where(F.col("component") < F.col("b_component"))
-                 .withColumn("estimate", similarity_estimate(F.col("registers"), F.col("b_registers"))).where(F.col("estimate") >= threshold))
-        if not every:  # the likeliest link of a document to another component often makes the rest needless
-            apart = (apart.groupBy("b", "component").agg(F.max_by("doc", "estimate").alias("doc")))
-        tried = apart.select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct()
-        tried = materialize(tried.join(pairs, ["a", "b"], "left_anti"))
-        pairs = pairs.union(tried)
-        links = materialize(links.union(confirm_links(docs, tried, shingle_words, percent)))
+    components = connected_components(links)
+    placed = (shared.join(components, F.col("doc") == F.col("node"), "left")
+              .select("band", "doc", F.coalesce("component", "doc").alias("component")))
+    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = placed.join(split.select("band"), "band", "left_semi").join(sets.select("doc", "sketch.n_shingles", "sketch.parity"), "doc")
+    rest = materialize(links_between_components(apart, percent).join(pairs, ["a", "b"], "left_anti"))
+    links = materialize(links.union(confirm_links(docs, rest, shingle_words, percent)))
 
     found = sets.select("set_hash", "doc").join(connected_components(links), F.col("doc") == F.col("node"), "left")
     found = found.select("set_hash", F.coalesce("component", "doc").alias("component"))

@@ -13,7 +13,7 @@ from churnforge.llm.curriculum import mix_documents
 from churnforge.llm.near_duplicates import drop_near_duplicates
 from churnforge.llm.packing import pack_documents
 from churnforge.llm.quality import fit_quality_model, keep_good_documents
-from churnforge.llm.secrets import mask_document_secrets
+from churnforge.llm.credentials import mask_document_secrets
 from churnforge.llm.tokens import tokenizer_path
 from churnforge.session import new_output_dir
 
