@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge.llm.batches import map_columns, read_table
-from churnforge.llm.tokens import byte_encoder, tokenizer_path
+from churnforge.llm.tokens import text_encoder, tokenizer_path
 from churnforge.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -83,7 +83,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int = SEQ
     """
 
     def start():
-        encode, end = byte_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encode, end = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
 
         def cut(ids, texts):
             rows = []

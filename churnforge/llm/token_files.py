@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnforge.llm.batches import map_columns, read_table
-from churnforge.llm.tokens import tokenizer_path, word_encoder
+from churnforge.llm.tokens import tokenizer_path, text_encoder
 from churnforge.session import materialize, new_output_dir
 
 #: Documents in a shard, unless there are fewer shards than two for each core.
@@ -47,7 +47,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     shards = max(2 * cores, docs.count() // SHARD_DOCUMENTS + 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encode, end = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         system, path = _storage(folder)
         system.create_dir(path, recursive=True)
         name, documents, place = uuid.uuid4().hex, 0, 0

@@ -1,8 +1,7 @@
-"""Turn texts into token ids with public tokenizer files, a cached word at a time."""
+"""Turn texts into token ids with a tokenizer file, a cached word at a time."""
 
 from __future__ import annotations
 
-import json
 import os
 import re
 from array import array
@@ -10,10 +9,9 @@ from collections.abc import Callable
 from functools import lru_cache
 
 #: Distinct words whose ids a worker keeps, about 200 bytes each.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 #: A space that doesn't begin a word: pre-tokenizers treat runs of white space as a whole.
 _LOOSE_SPACE = re.compile(r" (?!\S)")
-_GPT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -21,47 +19,54 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _cached(encode: Callable[[str], list[int]]) -> Callable[[str], bytes]:
-    """The ids of a text as little-endian unsigned 32-bit integers.
-
-    No pre-token crosses a space that is followed by a word, so the parts of a text that begin with
-    such a space can be encoded by themselves, and each distinct part only once.
-    """
-    whole = lambda text: array("I", encode(text)).tobytes()
-    first = lru_cache(CACHED_WORDS // 4)(whole)
-    later = lru_cache(CACHED_WORDS)(lambda word: whole(" " + word))
-
-    def ids(text: str) -> bytes:
-        if _LOOSE_SPACE.search(text):
-            return whole(text)
-        head, *words = text.split(" ")
-        return first(head) + b"".join(map(later, words))
-
-    return ids
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write each byte: as itself if it is printable, else as a character from 256 on."""
+    hidden = [b for b in range(256) if not chr(b).isprintable() or b == 0x20]
+    return {b: chr(256 + n) for n, b in enumerate(hidden)}
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> Callable[[str], bytes]:
-    """Encoder of any tokenizer file whose pre-tokenizer splits at white space; special tokens' names are plain text."""
+def text_encoder(path: str) -> Callable[[str], bytes]:
+    """A function from a text to its ids in the byte-level BPE file ``path``, as little-endian unsigned 32-bit integers.
+
+    The result is that of the tokenizer on the whole text, without special tokens; their names in a text are
+    plain text. No pre-token crosses a space or line break that is followed by a word, or the end of a run of
+    letters, so parts that end there can be encoded by themselves, and each distinct part only once. Runs of Latin letters
+    are single pre-tokens and go straight to the model; anything unusual goes through the whole tokenizer.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return _cached(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+    model, letters_of = tokenizer.model, _byte_letters()
 
+    def whole(text: str) -> bytes:
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-@lru_cache(maxsize=2)
-def byte_encoder(path: str) -> Callable[[str], bytes]:
-    """Encoder of a byte-level BPE file whose merges are ranked by id: the same ids, by a faster library."""
-    import tiktoken
-
-    with open(path, encoding="utf-8") as file:
-        tokenizer = json.load(file)
-    # Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on.
-    shown = [b for b in range(256) if chr(b).isprintable() and b != 0x20]
-    letters = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in shown)}
-    special = {token["content"] for token in tokenizer["added_tokens"] if token["special"]}
-    ranks = {bytes(map(letters.__getitem__, token)): rank
-             for token, rank in tokenizer["model"]["vocab"].items() if token not in special}
-    return _cached(tiktoken.Encoding("byte-level", pat_str=_GPT_PATTERN, mergeable_ranks=ranks,
-                                     special_tokens={}).encode_ordinary)
+    lowers, spaced, line_break = whole("A") == whole("a"), whole(" a") != whole("a"), whole("\n")
+    marks = lru_cache(1_000)(whole)
+
+    @lru_cache(CACHED_WORDS)
+    def letters(word: str, space: str) -> bytes:
+        own = (space * spaced + (word.lower() if lowers else word)).encode().decode("latin-1").translate(letters_of)
+        return array("I", [token.id for token in model.tokenize(own)]).tobytes()
+
+    def part(text: str, space: str) -> bytes:
+        head, found, tail = text.partition("\n")
+        if found and head and tail and not head[-1].isspace() and not tail[0].isspace():
+            return part(head, space) + line_break + part(tail, "")
+        word = text.rstrip(".,")
+        if word.isalpha() and max(word) <= "ÿ":
+            return letters(word, space) + marks(text[len(word):])
+        return whole(space + text)
+
+    first = lru_cache(1_000)(lambda text: part(text, ""))
+    later = lru_cache(CACHED_WORDS)(lambda text: part(text, " "))
+
+    def encode(text: str) -> bytes:
+        if _LOOSE_SPACE.search(text):
+            return whole(text)
+        head, *words = text.split(" ")
+        return first(head) + b"".join(map(later, words))
+
+    return encode
