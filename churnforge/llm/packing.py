@@ -17,7 +17,7 @@ SEQUENCE_TOKENS = 2048
 #: Most pieces in a sequence.
 SEQUENCE_SEGMENTS = 256
 #: Examples that are packed together in one task.
-GROUP_EXAMPLES = 4_000
+GROUP_EXAMPLES = 2_000
 
 
 def fill_bins(demands: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -25,27 +25,30 @@ def fill_bins(demands: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.n
 
     One bin is open at a time. It takes, of all examples that still fit, the one whose demands have
     the largest dot product with what is left of the limits, both as shares of the limits: large
-    examples first, and those that use what the bin has most of. Every demand must fit its limit.
+    examples first, and those that use what the bin has most of. The largest example opens the bin. Every demand must fit its limit.
     """
-    shares = demands / limits
+    bins, ranks = np.full(len(demands), -1), np.zeros(len(demands), np.int64)
+    alone = np.flatnonzero((demands == limits).any(axis=1))  # nothing else fits beside them
+    bins[alone] = np.arange(len(alone))
     order = np.lexsort(demands.T[::-1])[::-1]
-    shares, wanted = shares[order], demands[order]
-    bins, ranks = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
-    open_ = np.arange(len(order))
-    number = 0
-    while len(open_):
-        left, rank = limits.astype(float), 0
-        free = np.ones(len(open_), bool)
+    order = order[bins[order] < 0]
+    wanted = np.ascontiguousarray(demands[order].T)
+    shares, free, number = wanted / limits[:, None], np.ones(len(order), bool), len(alone)
+    while free.any():
+        best, rank, left = int(free.argmax()), 0, limits.copy()
         while True:
-            fits = free & (wanted[open_] <= left).all(axis=1)
-            if not fits.any():
-                break
-            best = int(np.argmax(np.where(fits, shares[open_] @ (left / limits), -1.0)))
             free[best] = False
-            left -= wanted[open_[best]]
-            bins[order[open_[best]]], ranks[order[open_[best]]] = number, rank
+            left -= wanted[:, best]
+            bins[order[best]], ranks[order[best]] = number, rank
+            fits = free.copy()
+            for demand, most in zip(wanted, left):
+                fits &= demand <= most
+            best = int(((left / limits) @ shares * fits).argmax())
+            if not fits[best]:
+                best = int(fits.argmax())
+                if not fits[best]:
+                    break
             rank += 1
-        open_ = open_[free]
         number += 1
     return bins, ranks
 
