@@ -8,8 +8,8 @@ from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
-#: Distinct words whose ids a worker keeps, about 200 bytes each.
-CACHED_WORDS = 600_000
+#: Distinct runs of letters, and words with their punctuation, whose ids a worker keeps; about 300 bytes each.
+CACHED_LETTERS, CACHED_WORDS = 400_000, 200_000
 #: A space that doesn't begin a word: pre-tokenizers treat runs of white space as a whole.
 _LOOSE_SPACE = re.compile(r" (?!\S)")
 
@@ -46,9 +46,9 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
     lowers, spaced, line_break = whole("A") == whole("a"), whole(" a") != whole("a"), whole("\n")
     marks = lru_cache(1_000)(whole)
 
-    @lru_cache(CACHED_WORDS)
-    def letters(word: str, space: str) -> bytes:
-        own = (space * spaced + (word.lower() if lowers else word)).encode().decode("latin-1").translate(letters_of)
+    @lru_cache(CACHED_LETTERS)
+    def letters(word: str) -> bytes:
+        own = (word if spaced else word.lstrip()).encode().decode("latin-1").translate(letters_of)
         return array("I", [token.id for token in model.tokenize(own)]).tobytes()
 
     def part(text: str, space: str) -> bytes:
@@ -57,7 +57,7 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
             return part(head, space) + line_break + part(tail, "")
         word = text.rstrip(".,")
         if word.isalpha() and max(word) <= "ÿ":
-            return letters(word, space) + marks(text[len(word):])
+            return letters(space + (word.lower() if lowers else word)) + marks(text[len(word):])
         return whole(space + text)
 
     first = lru_cache(1_000)(lambda text: part(text, ""))
