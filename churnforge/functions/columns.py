@@ -51,7 +51,8 @@ def canonical_text(c: str | Column, values: Iterable[str], otherwise: Column | N
 def parse_decimal(c: str | Column) -> Column:
     """Stripped text read as a finite decimal number, else null."""
     s = strip_ws(c)
-    return F.when(s.rlike(_DECIMAL), s.try_cast("double"))
+    number = s.try_cast("double")
+    return F.when(s.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
 def yes_no_flag(c: str | Column) -> Column:

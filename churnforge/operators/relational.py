@@ -25,16 +25,18 @@ def bucketed_row_number(df: DataFrame, order: Sequence[Column], bucket: Column,
     ``bucket`` must be non-decreasing along ``order`` (a coarse prefix of the
     sort key, such as a hash prefix or a time bucket). Rows are counted per
     bucket, the bucket offsets come from a running sum over the small bucket
-    table, and the window runs inside each bucket only.
+    table, and the window runs inside each bucket only. Null is a group of its own.
     """
     with_b = df.withColumn("_bucket", bucket)
     totals = with_b.groupBy(*partition, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     wo = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*partition, "_bucket", F.coalesce(F.sum("_n").over(wo), F.lit(0)).alias("_off"))
+    offsets = offsets.toDF(*[f"_of_{c}" for c in [*partition, "_bucket"]], "_off")
+    same = [with_b[c].eqNullSafe(offsets[f"_of_{c}"]) for c in [*partition, "_bucket"]]
     wi = Window.partitionBy(*partition, "_bucket").orderBy(*order)
-    return (with_b.join(offsets, [*partition, "_bucket"])
+    return (with_b.join(offsets, same)
             .withColumn(name, F.col("_off") + F.row_number().over(wi))
-            .drop("_bucket", "_off"))
+            .select(*df.columns, name))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:

@@ -233,7 +233,11 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
                                   "column_name string, lo double, hi double")
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     b = F.least(F.greatest(F.floor((F.col("v") - F.col("lo")) / width) + 1, F.lit(1)), F.lit(bins)).cast("int")
-    binned = long.join(F.broadcast(edges), "column_name").select("column_name", b.alias("bin"))
+    # Division may round a value over an edge: the bin follows the edges that the result shows.
+    below = F.col("v") < F.col("lo") + (F.col("bin") - 1) * width
+    above = (F.col("v") >= F.col("lo") + F.col("bin") * width) & (F.col("bin") < bins)
+    binned = long.join(F.broadcast(edges), "column_name").withColumn("bin", b).select(
+        "column_name", (F.col("bin") - below.cast("int") + above.cast("int")).alias("bin"))
     counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = edges.select("column_name", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return grid.join(counts, ["column_name", "bin"], "left").select(

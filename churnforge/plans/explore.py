@@ -317,9 +317,10 @@ l AS (UNPIVOT (SELECT tenure::DOUBLE AS tenure, monthly_charges, total_charges F
 r0 AS (SELECT column_name, min(v) AS lo, max(v) AS hi FROM l GROUP BY column_name),
 r AS (SELECT column_name, CASE WHEN lo = hi THEN lo - 0.5 ELSE lo END AS lo,
              CASE WHEN lo = hi THEN hi + 0.5 ELSE hi END AS hi FROM r0),
-b AS (SELECT l.column_name,
-        least(greatest(floor((v - lo) / ((hi - lo) / 30.0)) + 1, 1), 30)::INTEGER AS bin
-      FROM l JOIN r USING (column_name)),
+b0 AS (SELECT l.column_name, v, lo, (hi - lo) / 30.0 AS w,
+         least(greatest(floor((v - lo) / ((hi - lo) / 30.0)) + 1, 1), 30)::INTEGER AS bin
+       FROM l JOIN r USING (column_name)),
+b AS (SELECT column_name, bin - (v < lo + (bin - 1) * w)::INTEGER + (v >= lo + bin * w AND bin < 30)::INTEGER AS bin FROM b0),
 c AS (SELECT column_name, bin, count(*) AS count FROM b GROUP BY ALL),
 g AS (SELECT column_name, lo, hi, range::INTEGER AS bin FROM r, range(1, 31))
 SELECT g.column_name, g.bin, lo + (g.bin - 1) * ((hi - lo) / 30.0) AS lower, lo + g.bin * ((hi - lo) / 30.0) AS upper,

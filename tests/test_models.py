@@ -89,12 +89,14 @@ def test_smote_balances_and_stays_on_segments(spark):
     counts = {(r["synthetic"], r["churn"]): r["count"] for r in out.groupBy("synthetic", "churn").count().collect()}
     assert counts[(False, 0)] == 60 and counts[(False, 1)] == 23 and counts[(True, 1)] == 37
     minority = np.array([r[2] for r in rows if r[1] == 1])
+    apart = np.linalg.norm(minority[:, None] - minority[None], axis=2)
+    np.fill_diagonal(apart, np.inf)
+    reach = np.sort(apart, axis=1)[:, 4]
     for r in out.where("synthetic").collect():
-        x = np.array(r["features"])
-        # Some minority point and a neighbour enclose x on a segment.
-        assert min(np.linalg.norm(minority - x, axis=1)) < 10
-    dup = out.where(F.col("synthetic") & (F.abs(F.col("features")[0] - 9.0) < 1e-12)).count()
-    assert dup >= 0
+        new = np.array(r["features"])
+        # It lies between a churner and one of the five that are nearest to it, where every copy counts.
+        detour = np.linalg.norm(minority - new, axis=1)[:, None] + np.linalg.norm(minority - new, axis=1)[None] - np.where(np.isinf(apart), 0, apart)
+        assert ((detour < 1e-6) & (apart <= reach[:, None] + 1e-9)).any()
     again = smote(df.repartition(5), "id", "f", "churn", k=5, seed=7, block_rows=16)
     assert sorted(map(str, out.collect())) == sorted(map(str, again.collect()))
 
@@ -129,3 +131,24 @@ def test_pca_vote_bundle_round_trip(spark, sf_small):
     a = {r["customer_id"]: (r["score"], r["predicted"]) for r in bundle.score(data).collect()}
     b = {r["customer_id"]: (r["score"], r["predicted"]) for r in again.score(data).collect()}
     assert a == b and again.threshold == 0.37 and again.pca_components == k
+
+
+def test_smote_counts_copies_of_neighbours(spark):
+    # Five copies at 1 are the nearest five of the point at 0, so nothing may lie between it and the farther points.
+    values = [0.0, *[1.0] * 5, 40.0, 41.0, 42.0]
+    rows = [(f"p{i}", 1, [v]) for i, v in enumerate(values)] + [(f"n{i}", 0, [0.0]) for i in range(200)]
+    out = smote(spark.createDataFrame(rows, "id string, churn int, f array<double>"), "id", "f", "churn", k=5)
+    new = [r["features"][0] for r in out.where("synthetic").collect()]
+    from_zero = [r["features"][0] for r in out.where("synthetic").collect() if r["features"][0] < 1]
+    assert len(new) == 191 and from_zero
+    # Rows of the copies stay at 1 or lead to 0; a fifth of them would lie beyond 1 if copies counted once.
+    beyond = sum(1 < v < 40 for v in new)
+    assert beyond <= 3 * (191 // 9 + 1)
+
+
+def test_pca_uses_every_training_customer(spark, sf_small):
+    df, _ = CM.prepared_table(spark, sf_small)
+    train = np.array([r[0] for r in df.where("split = 'train'").select("features_arr").collect()])
+    values = np.sort(np.linalg.eigvalsh(np.cov(train.T)))[::-1]
+    found = [r["eigenvalue"] for r in CM.churn_pca_by_variance(spark, sf_small).orderBy("component").collect()]
+    assert np.allclose(found, values[:len(found)], rtol=1e-6)

@@ -69,3 +69,29 @@ def test_top_k_and_attach(spark):
 @pytest.mark.parametrize("lo,hi,step", [(0, 72, 5.0), (18.25, 118.75, 5.0), (3.0, 3.0, 1.0), (0.0, 0.9, 0.05)])
 def test_nice_step(lo, hi, step):
     assert S.nice_step(lo, hi, 30) == pytest.approx(step)
+
+
+def test_rows_without_a_class_are_split_and_folded(spark):
+    from churnforge.operators.sampling import split_rows, stratified_folds
+
+    df = spark.createDataFrame([(i, None if i % 5 == 0 else i % 2) for i in range(100)], "id int, label int")
+    parts = split_rows(df, "id", [0.2], ["train", "test"], stratify="label")
+    assert parts.count() == 100 and parts.where("split = 'test' and label is null").count() == 4
+    assert stratified_folds(df, "id", "label").where("fold is not null").count() == 100
+
+
+def test_decimals_are_finite(spark):
+    from churnforge.functions.columns import parse_decimal
+
+    df = spark.createDataFrame([("9" * 400,), (" 12.5\t",), ("1e5",)], "v string")
+    assert [r[0] for r in df.select(parse_decimal("v")).collect()] == [None, 12.5, None]
+
+
+def test_histogram_counts_follow_the_edges_shown(spark):
+    from churnforge.operators.stats import histogram
+
+    values = [18.25 + i * 0.05 for i in range(2001)]
+    bins = histogram(spark.createDataFrame([(v,) for v in values], "v double"), ["v"]).collect()
+    assert sum(b["count"] for b in bins) == len(values)
+    for b in bins:
+        assert b["count"] == sum(b["lower"] <= v < b["upper"] or (b["bin"] == 30 and v >= b["upper"]) for v in values)

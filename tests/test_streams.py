@@ -18,6 +18,14 @@ def test_tier_counts_match_batch(spark, odd_dir):
     assert_matches_sql(ST.stream_risk_tier_counts(spark, odd_dir), ST.STREAM_RISK_TIER_COUNTS_SQL, odd_dir)
 
 
+def test_streams_read_a_table_stored_as_a_folder(spark, odd_dir, tmp_path):
+    for name in ("score_requests", "churn_models", "model_weights"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    folder = str(tmp_path)
+    assert_matches_sql(ST.score_request_stream(spark, folder), ST.SCORE_REQUEST_STREAM_SQL, odd_dir)
+    assert_matches_sql(ST.stream_risk_tier_counts(spark, folder), ST.STREAM_RISK_TIER_COUNTS_SQL, odd_dir)
+
+
 def test_restart_does_not_repeat(spark, sf_small):
     out = tempfile.mkdtemp(prefix="stream-restart-")
     first = ST.score_request_stream(spark, sf_small, out_dir=out).count()
