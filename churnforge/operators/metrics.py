@@ -34,15 +34,15 @@ def score_counts(scored: DataFrame, by: Sequence[str], score: str = "score", lab
 
 
 def descending_cumsum(counts: DataFrame, by: Sequence[str], score: str, cols: Sequence[str],
-                      buckets: int = SCORE_BUCKETS) -> DataFrame:
+                      buckets: int = SCORE_BUCKETS, bucket: Column | None = None) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows of the group with score >= this row's score.
 
-    Scores are bucketed by value (monotone), bucket totals give each bucket's
+    Scores are bucketed by value (monotone; ``bucket`` does it for values beyond 0 to 1), bucket totals give each bucket's
     offset, and a window inside each (group, bucket) adds the local running sum.
     The offsets table has at most groups x buckets rows.
     """
     b = F.least(F.greatest(F.floor(F.col(score) * F.lit(float(buckets))), F.lit(-1)), F.lit(buckets)).cast("int")
-    with_b = counts.withColumn("_bucket", b)
+    with_b = counts.withColumn("_bucket", b if bucket is None else bucket)
     totals = with_b.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_bt_{c}") for c in cols])
     wo = Window.partitionBy(*by).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_bucket", *[F.coalesce(F.sum(f"_bt_{c}").over(wo), F.lit(0)).alias(f"_off_{c}")

@@ -19,7 +19,7 @@ from churnforge.operators import metrics as M
 from churnforge.operators import models as MD
 from churnforge.operators import stats as S
 from churnforge.operators.features import TablePreparer, array_to_long
-from churnforge.operators.reduce import fit_pca, gram_matrix, standardize_columns
+from churnforge.operators.reduce import PCAFit, fit_pca, gram_matrix, singular_axes, standardize_columns
 from churnforge.operators.sampling import split_rows, stratified_folds
 from churnforge.session import materialize, new_output_dir
 from churnforge.sources.tables import read_table, write_csv, write_table
@@ -211,16 +211,31 @@ def _regression_quality(scored: DataFrame, by: list[str]) -> DataFrame:
                       F.round(F.lit(1.0) - F.col("mse") / F.col("var"), 3).alias("r2"))
 
 
+def _solubility_forest(compounds: DataFrame) -> MD.FittedScorer:
+    return MD.fit_forest_regression(compounds.where(F.col("split") == "train"), trees=100, min_leaf=2)
+
+
 def solubility_forest_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """100-tree regression forest of solubility; MSE and R^2 on train and test (3 places)."""
     df = _compound_frame(spark, base_dir).transform(materialize)
-    model = MD.fit_forest_regression(df.where(F.col("split") == "train"), trees=100, min_leaf=2)
-    scored = model.score(df)
+    scored = _solubility_forest(df).score(df)
     write_table(scored.select("compound_id", "split", "label", F.col("score").alias("prediction")),
                 new_output_dir(spark, "solubility_predictions"))
     return _regression_quality(scored, ["split"])
 
 
+def solubility_forest_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which descriptors drive the solubility forest: each one's share of the decrease in variance, largest first.
+
+    A split counts by the rows that reach it; every tree has the same weight.
+    """
+    model = _solubility_forest(_compound_frame(spark, base_dir).transform(materialize)).model
+    shares = zip(COMPOUND_FEATURES, model.featureImportances.toArray().tolist())
+    ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
+    return spark.createDataFrame([(name, share, rank) for rank, (name, share) in enumerate(ranked, 1)],
+                                 "feature string, importance double, rank int")
+
+
 def out_of_bag_r2(spark: SparkSession, base_dir: str, trees: int = 100) -> DataFrame:
     """R^2 of each compound predicted only by the bootstrap trees that did not draw it."""
     df = _compound_frame(spark, base_dir).transform(materialize)
@@ -260,3 +275,20 @@ def specimen_pca_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     pcs = pca.project([F.col(c) for c in SPECIMEN_MEASURES], 2)
     return z.select("specimen_id", "species", *pcs)
 
+
+
+def specimen_svd_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The measurements' axes by singular value decomposition, and how well they match the principal components.
+
+    The decomposition works on the standardised rows themselves, not on their covariance. Every
+    specimen's projection on the first two axes is written.
+    """
+    z, pca = _specimen_pca(spark, base_dir)
+    z = materialize(z)
+    values, axes = singular_axes(z, SPECIMEN_MEASURES)
+    variances = values ** 2 / max(1, z.count() - 1)
+    projection = PCAFit(variances, axes, np.zeros(len(axes))).project([F.col(c) for c in SPECIMEN_MEASURES], 2, "axis")
+    write_table(z.select("specimen_id", "species", *projection), new_output_dir(spark, "specimen_svd_projection"))
+    rows = [(k + 1, axes[:, k].tolist(), float(variances[k]), float(abs(axes[:, k] @ pca.loadings[:, k])))
+            for k in range(len(SPECIMEN_MEASURES))]
+    return spark.createDataFrame(rows, "component int, axis array<double>, explained_variance double, abs_cosine double")

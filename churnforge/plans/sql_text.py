@@ -32,9 +32,9 @@ def flag_sql(col: str) -> str:
     return f"(CASE {folded_sql(col)} WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END)::BIGINT"
 
 
-def _clean_select() -> str:
+def clean_select_sql(columns: list[str] = P.CLEAN_COLUMNS) -> str:
     parts = []
-    for name in P.CLEAN_COLUMNS:
+    for name in columns:
         if name in P.YES_NO_FLAGS:
             expr = flag_sql(name)
         elif name in P.CANONICAL_VALUES:
@@ -53,7 +53,7 @@ def _clean_select() -> str:
 CLEAN_CTE = f"""
 clean_unfilled AS (
   SELECT
-    {_clean_select()}
+    {clean_select_sql()}
   FROM (SELECT DISTINCT * FROM subscribers)
 ),
 clean AS (

@@ -1,7 +1,7 @@
-"""Streaming jobs: score requests as they arrive, and keep running tier counts.
+"""Streaming jobs: score requests as they arrive, and keep tier counts, weekly scores and customers' risk up to date.
 
-Both run the stream to the end of the available files (``availableNow``) and
-return the result read back from the sink, so they can be checked against a
+Each runs the stream to the end of the available files (``availableNow``) and
+returns the result read back from the sink, so it can be checked against a
 batch computation over the same table.
 """
 
@@ -40,6 +40,24 @@ def stream_risk_tier_counts(spark: SparkSession, base_dir: str, out_dir: str | N
     return R.tier_counts_result(spark, f"{out}/result")
 
 
+def weekly_score_drift(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weekly score quartiles and risk tier shares of the request stream, to see when incoming customers drift."""
+    weights, threshold = _scorecard(spark, base_dir)
+    out = out_dir or new_output_dir(spark, "weekly_scores")
+    scored = R.scored_requests(R.request_stream(spark, base_dir), weights, threshold)
+    R.start_snapshots(R.weekly_scores(scored), f"{out}/result", f"{out}/checkpoint").awaitTermination()
+    return R.latest_snapshot(spark, f"{out}/result")
+
+
+def current_customer_risk(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One up-to-date churn risk record for each customer in the request stream, with the action to take."""
+    weights, threshold = _scorecard(spark, base_dir)
+    out = out_dir or new_output_dir(spark, "customer_risk")
+    scored = R.scored_requests(R.request_stream(spark, base_dir), weights, threshold)
+    R.start_customer_records(scored, f"{out}/result", f"{out}/checkpoint").awaitTermination()
+    return R.customer_records(spark, f"{out}/result")
+
+
 SCORE_REQUEST_STREAM_SQL = f"""WITH {scorecard_sql('(SELECT DISTINCT * FROM score_requests)')}
 SELECT request_id, received_at, customer_id, score,
   (score >= (SELECT threshold FROM churn_models WHERE model_id = {SCORECARD_MODEL_ID}))::INTEGER AS predicted,
@@ -50,3 +68,16 @@ STREAM_RISK_TIER_COUNTS_SQL = f"""WITH {scorecard_sql('(SELECT DISTINCT * FROM s
 SELECT channel, CASE WHEN score >= 0.7 THEN 'high' WHEN score >= 0.4 THEN 'medium' ELSE 'low' END AS tier,
   count(*) AS requests, count(DISTINCT customer_id) AS distinct_customers, avg(score) AS mean_score
 FROM sc GROUP BY ALL"""
+
+CURRENT_CUSTOMER_RISK_SQL = f"""WITH {scorecard_sql('(SELECT DISTINCT * FROM score_requests)')},
+latest AS (
+  SELECT customer_id, count(*) OVER customer AS requests, request_id, received_at, score,
+    max(score) OVER customer AS highest_score,
+    row_number() OVER (PARTITION BY customer_id ORDER BY received_at DESC, request_id DESC) AS place
+  FROM sc WHERE customer_id IS NOT NULL WINDOW customer AS (PARTITION BY customer_id)
+)
+SELECT customer_id, requests, request_id, received_at, score,
+  CASE WHEN score >= 0.7 THEN 'high' WHEN score >= 0.4 THEN 'medium' ELSE 'low' END AS risk_tier,
+  CASE WHEN score >= 0.7 THEN 'retention_offer' WHEN score >= 0.4 THEN 'engagement_campaign'
+       ELSE 'maintain_service' END AS action, highest_score
+FROM latest WHERE place = 1"""

@@ -51,6 +51,10 @@ SCORE_REQUESTS_SCHEMA = T.StructType(
 DECLARED_SCHEMAS = {"subscribers": SUBSCRIBERS_SCHEMA, "score_requests": SCORE_REQUESTS_SCHEMA}
 
 
+#: What an unquoted empty CSV field is called while it is read, so that a quoted one stays an empty text.
+ABSENT = "\0absent\0"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -63,27 +67,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str, declared: bool = F
     return reader.parquet(table_path(base_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Headered CSV. With no schema the types are inferred (one extra pass); NaN becomes null."""
-    reader = spark.read.option("header", True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    from pyspark.sql import functions as F
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Headered CSV with every value as it stands in the file, and ``raw_record``.
 
-    fixes = {
-        f.name: F.when(~F.isnan(F.col(f.name)), F.col(f.name))
-        for f in df.schema.fields
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType))
-    }
-    return df.withColumns(fixes) if fixes else df
+    Quotes inside quoted text are doubled; a quoted empty text is empty, an unquoted one null. Nothing is trimmed and no
+    type is guessed. ``raw_record`` is null, or the text of a record that doesn't fit ``schema``. Records may span lines,
+    so a file is read by one task: large exports should have many files.
+    """
+    fields = T.StructType([*schema.fields, T.StructField("raw_record", T.StringType())])
+    return (spark.read.schema(fields).option("header", True).option("enforceSchema", False).option("multiLine", True)
+            .option("escape", '"').option("nullValue", ABSENT).option("columnNameOfCorruptRecord", "raw_record").csv(path))
 
 
 def write_csv(df: DataFrame, path: str, compression: str | None = None) -> None:
-    """UTF-8 CSV with a header row and no index column, one file per partition.
+    """UTF-8 CSV with a header row and no index column, one file per partition, which :func:`read_csv` reads back unchanged.
 
     ``path`` must not exist yet: existing data is never replaced.
     """
-    writer = df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8")
+    writer = df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").option("escape", '"')
+    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
