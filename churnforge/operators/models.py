@@ -171,10 +171,16 @@ class RbfSvmModel:
     features_arr: str = "features_arr"
 
     def margin(self, df: DataFrame, out: str = "margin") -> DataFrame:
-        mapped = fourier_map(df, self.features_arr, self.weights, self.offsets, "_rff")
-        mapped = mapped.withColumn("_rffv", array_to_vector("_rff"))
-        m = self.svm.copy()._set(featuresCol="_rffv", rawPredictionCol="_raw", predictionCol="_pred")
-        return m.transform(mapped).withColumn(out, vector_to_array("_raw")[1]).drop("_rff", "_rffv", "_raw", "_pred")
+        """``df`` with the distance from the separating plane; the Fourier features stay inside the batch."""
+        weights, offsets, intercept = self.weights, self.offsets, float(self.svm.intercept)
+        plane = self.svm.coefficients.toArray() * math.sqrt(2.0 / weights.shape[1])
+
+        def distance(features: pd.Series) -> pd.Series:
+            if features.empty:
+                return pd.Series([], dtype=float)
+            return pd.Series(np.cos(np.stack(features.to_numpy()) @ weights + offsets) @ plane + intercept)
+
+        return df.withColumn(out, F.pandas_udf(distance, "double")(self.features_arr))
 
     def score(self, df: DataFrame, out: str = "score") -> DataFrame:
         m = self.margin(df, "_margin")

@@ -7,7 +7,7 @@ model) supplies each model's own decision threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -347,17 +347,29 @@ FROM scored GROUP BY ALL"""
 def score_lift_deciles(spark: SparkSession, base_dir: str, groups: int = 10) -> DataFrame:
     """Lift table per model and split: customers ranked by score (ties by id) cut into deciles.
 
-    Ranks come from a bucketed row number (score-range buckets, descending),
-    so no task holds a whole model's scores.
+    Most scores fall into one decile whole, so their counts are enough. Only customers whose score lies on
+    a boundary are ranked by id, in parts, so a score that very many share fills no task.
     """
     scored = scored_rows(spark, base_dir)
-    bucket = -F.floor(F.col("score") * F.lit(float(M.SCORE_BUCKETS)))
-    ranked = bucketed_row_number(scored, [F.col("score").desc(), F.col(P.ID)], bucket, GROUP, "_rank")
-    totals = scored.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_pos"))
-    j = ranked.join(F.broadcast(totals), GROUP)
-    decile = F.ceil(F.lit(float(groups)) * F.col("_rank") / F.col("_n")).cast("int")
-    per = j.groupBy(*GROUP, decile.alias("decile"), "_n", "_pos").agg(
-        F.count(F.lit(1)).alias("customers"), F.sum("label").alias("churners"), F.min("score").alias("min_score"))
+    counts = M.score_counts(scored, GROUP).withColumn("customers", F.col("pos") + F.col("neg"))
+    totals = counts.groupBy(*GROUP).agg(F.sum("customers").alias("_n"), F.sum("pos").alias("_pos"))
+    placed = M.descending_cumsum(counts, GROUP, "score", ["customers"]).join(F.broadcast(totals), GROUP)
+    placed = placed.withColumn("_before", F.col("cum_customers") - F.col("customers"))
+
+    def decile(rank: Column) -> Column:
+        return F.ceil(F.lit(float(groups)) * rank / F.col("_n")).cast("int")
+
+    first, last = decile(F.col("_before") + 1), decile(F.col("cum_customers"))
+    whole = placed.where(first == last).select(*GROUP, "_n", "_pos", last.alias("decile"), "customers",
+                                               F.col("pos").alias("churners"), "score")
+    # At most one score for each boundary.
+    cut = F.broadcast(placed.where(first < last).select(*GROUP, "score", "_n", "_pos", "_before"))
+    ranked = bucketed_row_number(scored.join(cut, [*GROUP, "score"]), [F.col(P.ID)], F.substring(P.ID, 1, 4),
+                                 [*GROUP, "score"], "_rank")
+    single = ranked.select(*GROUP, "_n", "_pos", decile(F.col("_before") + F.col("_rank")).alias("decile"),
+                           F.lit(1).alias("customers"), F.col("label").alias("churners"), "score")
+    per = whole.union(single).groupBy(*GROUP, "decile", "_n", "_pos").agg(
+        F.sum("customers").alias("customers"), F.sum("churners").alias("churners"), F.min("score").alias("min_score"))
     w = Window.partitionBy(*GROUP).orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)
     return per.select(
         *GROUP, "decile", "customers", F.col("churners").cast("bigint").alias("churners"), "min_score",
