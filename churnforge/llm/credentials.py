@@ -103,10 +103,10 @@ def find_secrets(text: str) -> list[tuple[int, str, int, float]]:
     known, seen, covered = sorted((start, end) for start, _, end, _ in found), 0, 0
     for m in CONTEXT.finditer(text):
         start, end = m.span(m.lastindex)
-        while seen < len(known) and known[seen][0] < end:
+        while seen < len(known) and known[seen][0] <= start:
             covered, seen = max(covered, known[seen][1]), seen + 1
-        if covered > start:
-            continue  # a fixed pattern has this value already
+        if covered >= end:
+            continue  # a fixed pattern has all of this value already
         if (guesses := guesses_log10(m[m.lastindex])) >= SECRET_GUESSES:
             found.append((start, 3, end, guesses))
     return [(start, KINDS[kind], end, guesses) for start, kind, end, guesses in sorted(found)]

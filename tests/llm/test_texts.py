@@ -38,6 +38,13 @@ def test_secrets_by_kind(spark):
     assert credentials.mask_secrets(texts[0]) == 'x [SECRET]" y'
 
 
+def test_secrets_reach_to_the_end_of_their_value():
+    # Invented credentials whose start alone fits a fixed pattern.
+    texts = {'password="correct horse battery staple" x': '[SECRET]" x', "token: abcdef9#Horse!battery x": "[SECRET] x"}
+    assert {text: credentials.mask_secrets(text) for text in texts} == texts
+    assert credentials.joined_spans(credentials.find_secrets([*texts][1])) == "assign:0:14,guess:7:28"
+
+
 def test_licences(spark):
     texts = ["All RIGHTS reserved. This work is licensed under the GNU General Public License, version 3! all rights reserved",
              "Code was released under the MIT License today", "the mit is under a tree", "cc by", None]
