@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,14 @@ ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: A name that announces a credential, then its value: quoted, or up to the next white space.
-CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key|credentials?|private[_-]?key|auth[_-]?key)["']?"""
-    r"""\x20{0,8}[:=]\x20{0,8}(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']+))""", re.I | re.A)
+#: A name and the sign that gives it a value. Each run of name characters is read once, whatever its length.
+NAMED = re.compile(r"""(?<![\w.-])([\w.-]++(?:\x20(?:access|key|value)\b){0,3}+)["']?[\x20\t]*+[:=][\x20\t]*+""", re.I | re.A)
+#: Words that make a name announce a credential. Further parts may follow: SECRET_KEY, secretKey, token2, password-value.
+ANNOUNCES = re.compile(
+    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private|auth)[\x20_.-]?key)"""
+    r"""(?:(?![a-z])|(?=key|value)|(?-i:(?<=[a-z])(?=[A-Z])))""", re.I | re.A)
+#: A value: quoted, or up to the next white space.
+VALUE = re.compile(r""""([^"\n]+)"|'([^'\n]+)'|([^\s"']+)""", re.A)
 
 KINDS = ("assign", "access", "hex", "guess")
 #: log10 of the guesses from which a value counts as a secret.
@@ -95,13 +100,22 @@ def guesses_log10(value: str) -> float:
     return best[size]
 
 
+def _announced_values(text: str) -> Iterator[re.Match]:
+    """Matches of ``VALUE`` after names that announce a credential; names inside such a value don't count."""
+    done = 0
+    for name in NAMED.finditer(text):
+        if name.start() >= done and ANNOUNCES.search(name[1]) and (value := VALUE.match(text, name.end())):
+            done = value.end()
+            yield value
+
+
 def find_secrets(text: str) -> list[tuple[int, str, int, float]]:
     """(start, kind, end, log10 of guesses) of every secret, by start and then by kind as in ``KINDS``."""
     found = [(m.start(), 0, m.end(), guesses_log10(m[2])) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end(), guesses_log10(m[0])) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end(), guesses_log10(m[0])) for m in HEX.finditer(text)]
     known, seen, covered = sorted((start, end) for start, _, end, _ in found), 0, 0
-    for m in CONTEXT.finditer(text):
+    for m in _announced_values(text):
         start, end = m.span(m.lastindex)
         while seen < len(known) and known[seen][0] <= start:
             covered, seen = max(covered, known[seen][1]), seen + 1

@@ -45,6 +45,21 @@ def test_secrets_reach_to_the_end_of_their_value():
     assert credentials.joined_spans(credentials.find_secrets([*texts][1])) == "assign:0:14,guess:7:28"
 
 
+@pytest.mark.parametrize("before", [
+    "SECRET_KEY = '", "aws_secret_access_key = ", "access_key: ", "secretKey=", "SecretAccessKey: ", "SECRETKEY=", "Secret access key: ",
+    "password_value:\t", "pwd" + " " * 20 + "=" + " " * 20, '"client_secret"\t: "', "url: db.password=", "api-key: ", "token2=",
+])
+def test_names_that_announce_a_credential(before):
+    value = "x9$Qv!2mZr(7"  # an invented credential
+    quote = before[-1] if before[-1] in "\"'" else ""
+    assert value not in credentials.mask_secrets(before + value + quote)
+
+
+def test_other_names_announce_nothing():
+    for text in ("secretary: x9$Qv!2mZr(7", "tokenizer = x9$Qv!2mZr(7", "the secret is x9$Qv!2mZr(7", "key: x9$Qv!2mZr(7"):
+        assert credentials.mask_secrets(text) == text
+
+
 def test_licences(spark):
     texts = ["All RIGHTS reserved. This work is licensed under the GNU General Public License, version 3! all rights reserved",
              "Code was released under the MIT License today", "the mit is under a tree", "cc by", None]
