@@ -114,15 +114,17 @@ def plan_mixture(rows: DataFrame) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The training set that the mixture takes from ``docs``, in training order, with the columns of ``docs``.
+    """The training set that the mixture takes from ``docs``, in training order, with the columns of ``docs``
+    and ``moment``, when in training (0 to 1) the row is due; it replaces a column of that name.
 
     A document appears once for each pass that reaches it; the one in which a source's last pass ends stays
     whole. Empty documents are left out: they have no words to take.
     """
+    docs = docs.drop("moment")
     rows = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct(*map(_quoted, docs.columns)).alias("row"))
     due = plan_mixture(rows).select("row", F.explode("moments").alias("moment"))
     parts = docs.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return due.repartitionByRange(int(parts), "moment").sortWithinPartitions("moment").select("row.*")
+    return due.repartitionByRange(int(parts), "moment").sortWithinPartitions("moment").select("row.*", "moment")
 
 
 def _quoted(name: str) -> Column:

@@ -1,7 +1,7 @@
 """Prepare a document corpus for training a language model, one written stage after another.
 
 Low-quality documents go, one of each group of near duplicates stays, secrets are masked, sources are mixed to
-their target weights in training order, and the result is packed into sequences.
+their target weights in training order, and the result is packed into sequences that keep this order.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), end_id=1)
+    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), end_id=1, moment="moment")
 
 
 #: Each takes the session, the documents that the one before it wrote, and the folder of all tables.

@@ -91,6 +91,19 @@ def test_every_token_lies_in_one_piece(spark):
         assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum()[:-1]] and sequence["length"].sum() <= 2048
 
 
+def test_sequences_follow_the_curriculum(spark):
+    rng = random.Random(4)
+    rows = [(n, "abc"[n % 3], " ".join(words(rng, rng.randrange(20, 200)))) for n in range(600)]
+    mixed = curriculum.mix_documents(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    found = packing.pack_documents(mixed, tokenizer_path("byte_bpe_50k.json"), end_id=1, moment="moment").toPandas()
+    assert found["length"].groupby(found["sequence_id"]).sum().max() <= 2048
+    assert found["sequence_id"].rank().corr(found["moment"].rank()) > 0.95
+    place = found["sequence_id"].rank(pct=True).groupby(found["doc_id"] % 3).mean()
+    assert place[0] < place[2] - 0.05  # the first source fades out, the third comes in late
+    passes = found[found["start"] == 0].groupby("doc_id")["sequence_id"].agg(["size", "nunique"])
+    assert passes["size"].max() == 2 and (passes["size"] == passes["nunique"]).all()
+
+
 def test_search_equals_all_scores(spark, monkeypatch):
     monkeypatch.setattr(topk, "BLOCK_VECTORS", 60)
     rng = np.random.default_rng(7)
