@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter, defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +31,6 @@ TEMPLATES = (
     ("cc-by-sa", "licensed under cc by sa 4 0", ("cc by sa",)),
     ("cc0", "released into the public domain under cc0 1 0", ("cc0",)),
 )
-#: A file is looked up by so many of its rarest distinct licence words.
-LOOKUP_WORDS = 16
 #: Least share of a template's words that stand at their relative position.
 LEAST_SHARE = 0.6
 
@@ -57,26 +54,30 @@ def _phrase_starts(joined: bytes, phrase: str) -> list[int]:
 
 
 class LicenseIndex:
-    """Postings of every template word: the templates that hold it and where."""
+    """Postings of the rarest words of every template: the templates that hold them and where.
 
-    def __init__(self, document_counts: dict[str, int], documents: int):
+    A template has as many words in the index as it may lack, and two more. Every passage that has enough of
+    its words in place so has at least two of them, however many other statements stand in the text.
+    """
+
+    def __init__(self, document_counts: dict[str, int]):
         self.templates = [(label, text.encode().split(), keys) for label, text, keys in TEMPLATES]
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for number, (_, words, _) in enumerate(self.templates):
-            for position, word in enumerate(words):
-                self.postings[word].append((number, position))
-        self.idf = {word: math.log((documents + 1) / (document_counts.get(word.decode(), 0) + 1)) for word in self.postings}
+            lacking = sum(found / len(words) >= LEAST_SHARE for found in range(len(words)))
+            rarest = sorted(range(len(words)), key=lambda at: (document_counts.get(words[at].decode(), 0), at))
+            for position in rarest[:lacking + 2]:
+                self.postings[words[position]].append((number, position))
 
     def match(self, words: list[bytes]) -> dict[str, float]:
         """Label to the best share of a template's words found in place, for the templates that the text holds.
 
-        The rarest licence words of the text vote for the places where a template would have to
-        start; only such places are compared word by word and searched for the key phrases.
+        The indexed words vote for the places where a template would have to start; only places with
+        two votes are compared word by word and searched for the key phrases.
         """
-        rare = set(sorted(set(words) & self.postings.keys(), key=lambda w: (-self.idf[w], w))[:LOOKUP_WORDS])
-        if len(rare) < 2:
+        if self.postings.keys().isdisjoint(words):
             return {}
-        votes = Counter((number, place - position) for place, word in enumerate(words) if word in rare
+        votes = Counter((number, place - position) for place, word in enumerate(words) if word in self.postings
                         for number, position in self.postings[word])
         labels: dict[str, float] = {}
         for (number, first), count in votes.items():
@@ -92,16 +93,15 @@ class LicenseIndex:
         return labels
 
 
-def license_word_counts(docs: DataFrame) -> tuple[dict[str, int], int]:
-    """In how many texts each template word stands, and the number of texts: as many rows as the templates have words."""
+def license_word_counts(docs: DataFrame) -> dict[str, int]:
+    """In how many texts each template word stands: as many rows as the templates have words."""
     vocabulary = {word.encode() for _, text, _ in TEMPLATES for word in text.split()}
 
     def start():
-        return lambda text: ([w.decode() for w in vocabulary.intersection(words_of(text))] + [""],)
+        return lambda text: ([w.decode() for w in vocabulary.intersection(words_of(text))],)
 
     found = map_rows(docs.select("text"), start, {"words": "array<string>"})
-    counts = {r[0]: r[1] for r in found.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
-    return counts, counts.pop("", 0)
+    return {r[0]: r[1] for r in found.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -113,10 +113,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     phrase, 0 without any. Labels are distinct, sorted and comma-joined. Null and empty texts have no words
     and no labels; rows with a null doc_id and repeated rows are scanned like any other.
     """
-    counts, documents = license_word_counts(docs)
+    counts = license_word_counts(docs)
 
     def start():
-        index = LicenseIndex(counts, documents)
+        index = LicenseIndex(counts)
 
         def scan(doc_id, text):
             words = words_of(text)

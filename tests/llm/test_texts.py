@@ -70,6 +70,15 @@ def test_licences(spark):
     assert rows[0].base_labels == "gpl,reserved" and "gpl-3.0" in rows[0].labels
 
 
+def test_every_statement_of_a_long_file_counts(spark):
+    file = " ".join(f"{text}. Some words between." for _, text, _ in licenses.TEMPLATES)
+    notices = [text for label, text, _ in licenses.TEMPLATES if label in ("mit", "bsd")]
+    prose = ["it is licensed under the version of this work", "apache license"] * 20
+    rows = licenses.scan_licenses(documents(spark, [file, " ".join([*notices, licenses.TEMPLATES[2][1]]), *prose])).orderBy("doc_id").take(2)
+    assert {label for label, _, _ in licenses.TEMPLATES} <= set(rows[0].labels.split(","))
+    assert rows[1].labels == "apache-2.0,bsd,mit"
+
+
 def longest_match_phrases(text: str, sample: str) -> int:
     count, at = 0, 0
     while at < len(text):
