@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge.llm.batches import map_columns, read_table
@@ -132,18 +132,20 @@ def _features(texts, sources, langs) -> tuple[np.ndarray, np.ndarray]:
             np.array([page_features(t or "", s, lang) for t, s, lang in zip(texts, sources, langs)]))
 
 
+def in_sample(most: int, rows: int) -> Column:
+    """Whether a row is among about ``most`` of ``rows``, those with the smallest hash of doc_id."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(8)), 2) < F.lit(int(2**62 * min(1.0, most / max(1, rows))))
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     """Co-train on at most about ``LABELLED`` rows with a label in ``labels`` (doc_id, quality 0 or 1) and ``POOL`` others.
 
     Both samples are those with the smallest hash of doc_id, so reruns agree. A doc_id with several labels has the lowest.
     """
-    def within(most: int, rows: int):
-        return F.pmod(F.xxhash64("doc_id", F.lit(8)), F.lit(1_000_000)) < int(1_000_000 * min(1.0, most / max(1, rows)))
-
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    known = known.where(within(LABELLED, known.count()))
+    known = known.where(in_sample(LABELLED, known.count()))
     rows = (docs.select("doc_id", "text", "source", "lang").join(F.broadcast(known), "doc_id", "left")
-            .where(F.col("quality").isNotNull() | within(POOL, docs.count())))
+            .where(F.col("quality").isNotNull() | in_sample(POOL, docs.count())))
 
     def start():
         def measure(ids, texts, sources, langs, quality):

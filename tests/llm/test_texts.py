@@ -121,6 +121,12 @@ def test_quality_on_labels_left_out(spark, sf_mid):
     assert counts[0, False] >= 0.85 * (counts[0, False] + counts.get((0, True), 0))
 
 
+def test_samples_keep_their_size_at_any_scale(spark):
+    ids = spark.range(10_000_000).withColumnRenamed("id", "doc_id")
+    assert 2 <= ids.where(quality.in_sample(6_000, 6_600_000_000)).count() <= 25  # 9 are expected
+    assert ids.where(quality.in_sample(6_000, 10)).count() == 10_000_000
+
+
 def test_quality_without_labels_keeps_worded_texts(spark):
     docs = documents(spark, ["some words", " ", None], lang=None)
     empty = spark.createDataFrame([], "doc_id long, quality int")
