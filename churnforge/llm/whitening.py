@@ -21,6 +21,8 @@ COMPONENTS = 4
 SCALE = 256
 #: Entries that a task turns into one matrix at a time.
 BLOCK_ENTRIES = 2**20
+#: Entries for each task of a pass, so that the sums it sends back are few beside what it reads.
+TASK_ENTRIES = 2**24
 #: The search starts from so many random vectors and their images under so many products.
 START_VECTORS, START_PRODUCTS = 16, 2
 #: Steps, and the accuracy, of the inner solver; vectors from which the search starts again with the best ones.
@@ -144,8 +146,9 @@ class VectorTable:
                 for _, matrix in _matrices(batch.column(0)):
                     yield pa.RecordBatch.from_pydict({"n": [len(matrix)], "vectors": [matrix.astype("<i8").tobytes()]})
 
-        self.blocks = materialize(vectors.select("vector").distinct().mapInArrow(pack, "n long, vectors binary"))
-        self.n = self.blocks.agg(F.sum("n")).first()[0] or 0
+        blocks = materialize(vectors.select("vector").distinct().mapInArrow(pack, "n long, vectors binary"))
+        self.n, size = (total or 0 for total in blocks.agg(F.sum("n"), F.sum(F.length("vectors"))).first())
+        self.blocks = blocks.coalesce(size // 8 // TASK_ENTRIES + 1)
         # Halves of 32 bits, as sums of whole numbers may leave 64.
         low, high = self._sums(lambda x: np.array([x & 0xFFFFFFFF, x >> 32]).sum(axis=1), "long").reshape(2, -1) if self.n else ([], [])
         self.sums = [int(a) + (int(b) << 32) for a, b in zip(low, high)]
