@@ -35,9 +35,9 @@ def clean_churn_columns(df: DataFrame, canonical: Mapping[str, list[str]] = P.CA
     """Type and canonicalise every churn column present in ``df``.
 
     Text matching a canonical spelling (ignoring case and padding) is written in
-    that spelling, anything else becomes null; in ``collapsed`` columns the
-    "No internet service" / "No phone service" levels become "No"; Yes/No flags
-    become 1/0; ``total_charges`` is parsed as a decimal. Other columns pass
+    that spelling, anything else becomes null; in ``collapsed`` columns
+    "No internet service" and "No phone service" both become "No", even where the
+    spellings don't list them; Yes/No flags become 1/0; ``total_charges`` is parsed as a decimal. Other columns pass
     through unchanged.
     """
     out = {}
@@ -47,7 +47,7 @@ def clean_churn_columns(df: DataFrame, canonical: Mapping[str, list[str]] = P.CA
         elif name in canonical:
             c = canonical_text(name, canonical[name])
             if name in collapsed:
-                c = F.when(c.isin("No internet service", "No phone service"), F.lit("No")).otherwise(c)
+                c = F.when(folded(name).isin("no internet service", "no phone service"), F.lit("No")).otherwise(c)
             out[name] = c
         elif name == "total_charges":
             out[name] = parse_decimal(name)

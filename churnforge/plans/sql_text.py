@@ -40,7 +40,7 @@ def clean_select_sql(columns: list[str] = P.CLEAN_COLUMNS) -> str:
         elif name in P.CANONICAL_VALUES:
             expr = canonical_sql(name, P.CANONICAL_VALUES[name])
             if name in P.COLLAPSED_SERVICES:
-                expr = f"(CASE WHEN {expr} IN ('No internet service', 'No phone service') THEN 'No' ELSE {expr} END)"
+                expr = f"(CASE WHEN {folded_sql(name)} IN ('no internet service', 'no phone service') THEN 'No' ELSE {expr} END)"
         elif name == "total_charges":
             expr = decimal_sql(name)
         else:
