@@ -211,8 +211,15 @@ def score_customers_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return table
 
 
-def scorecard_sql(source: str) -> str:
-    """Scorecard margin over the rows of ``source``, weights read from model_weights."""
+def explain_customer_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each attribute raises or lowers every customer's churn score against the average customer."""
+    weights, _ = B.load_scorecard(read_table(spark, base_dir, "model_weights"), read_table(spark, base_dir, "churn_models"),
+                                  SCORECARD_MODEL_ID)
+    return B.explain_scores(dedupe(read_table(spark, base_dir, "subscribers"), [P.ID]), weights, [P.ID])
+
+
+def feature_value_sql() -> str:
+    """The value of the feature that row ``w`` of model_weights names, in row ``r``."""
     tenure = "coalesce(tenure::DOUBLE, 0)"
     monthly = "coalesce(monthly_charges, 0)"
     numeric = {
@@ -225,14 +232,27 @@ def scorecard_sql(source: str) -> str:
         f"WHEN split_part(w.feature, '=', 1) = '{c}' THEN "
         f"CASE WHEN {folded_sql('r.' + c)} = lower(substr(w.feature, strpos(w.feature, '=') + 1)) THEN 1.0 ELSE 0.0 END"
         for c in P.CANONICAL_VALUES if c != "churn")
+    return f"CASE {arms} {cats} ELSE 0.0 END"
+
+
+def scorecard_sql(source: str) -> str:
+    """Scorecard margin over the rows of ``source``, weights read from model_weights."""
     return f"""
 sc AS (SELECT r.*, 1 / (1 + exp(-(
     (SELECT weight FROM model_weights WHERE model_id = {SCORECARD_MODEL_ID} AND feature = '(intercept)')
-    + (SELECT sum(w.weight * CASE {arms} {cats} ELSE 0.0 END)
+    + (SELECT sum(w.weight * {feature_value_sql()})
        FROM model_weights w WHERE w.model_id = {SCORECARD_MODEL_ID} AND w.feature <> '(intercept)')))) AS score
   FROM {source} r)"""
 
 
+EXPLAIN_CUSTOMER_SCORES_SQL = f"""WITH r AS (SELECT DISTINCT * FROM subscribers),
+x AS (SELECT r.customer_id, split_part(w.feature, '=', 1) AS attribute, w.feature, w.weight, {feature_value_sql()} AS x
+  FROM r, (SELECT DISTINCT feature, weight FROM model_weights WHERE model_id = {SCORECARD_MODEL_ID} AND feature <> '(intercept)') w),
+m AS (SELECT feature, avg(x) FILTER (WHERE isfinite(x)) AS mean FROM x GROUP BY feature)
+SELECT customer_id, attribute,
+  CASE WHEN bool_and(isfinite(x)) THEN round(sum(weight * (x - mean)), 6) END AS contribution
+FROM x JOIN m USING (feature) GROUP BY customer_id, attribute"""
+
 SCORE_CUSTOMERS_BATCH_SQL = f"""WITH {scorecard_sql('(SELECT DISTINCT * FROM subscribers)')}
 SELECT customer_id, score,
   (score >= (SELECT threshold FROM churn_models WHERE model_id = {SCORECARD_MODEL_ID}))::INTEGER AS predicted,

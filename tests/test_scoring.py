@@ -19,6 +19,7 @@ CASES = [
     ("hard_vote_labels", S.hard_vote_labels, S.HARD_VOTE_LABELS_SQL),
     ("missing_services", S.missing_services, S.MISSING_SERVICES_SQL),
     ("score_customers_batch", S.score_customers_batch, S.SCORE_CUSTOMERS_BATCH_SQL),
+    ("explain_customer_scores", S.explain_customer_scores, S.EXPLAIN_CUSTOMER_SCORES_SQL),
     ("retention_offers", S.retention_offers, S.RETENTION_OFFERS_SQL),
     ("conform_score_requests", S.conform_score_requests, S.CONFORM_SCORE_REQUESTS_SQL),
     ("number_unidentified_requests", S.number_unidentified_requests, S.NUMBER_UNIDENTIFIED_REQUESTS_SQL),
@@ -85,3 +86,12 @@ def test_approx_quartiles_within_rank_error(spark, sf_mid):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(scores) if v == r[name]]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_explanations_leave_out_values_that_are_not_finite(spark):
+    df = spark.createDataFrame([(1, 10, 1.0), (2, 20, float("inf")), (3, 30, 3.0)], "id int, tenure int, monthly_charges double")
+    df = df.withColumns({"senior_citizen": F.lit(0), "contract": F.when(F.col("id") == 1, " One YEAR").otherwise("x")})
+    weights = {"(intercept)": 5.0, "tenure": 0.1, "monthly_charges": 2.0, "contract=One year": 3.0, "contract=x": -3.0, "absent=1": 1.0}
+    found = {(r.id, r.attribute): r.contribution for r in B.explain_scores(df, weights, ["id"]).collect()}
+    assert found == {(1, "tenure"): -1, (2, "tenure"): 0, (3, "tenure"): 1, (1, "monthly_charges"): -2, (2, "monthly_charges"): None,
+                     (3, "monthly_charges"): 2, (1, "contract"): 4, (2, "contract"): -2, (3, "contract"): -2}
