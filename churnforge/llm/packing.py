@@ -100,15 +100,16 @@ def pack_examples(examples: DataFrame, limits: dict[str, int], moment: str | Non
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int = SEQUENCE_TOKENS,
-                 moment: str | None = None) -> DataFrame:
+                 moment: str | None = None, plain_names: bool = False) -> DataFrame:
     """Pieces of at most ``length`` token ids of every row of ``docs`` (doc_id, text), each document ended by ``end_id``.
 
     ``start`` is the piece's place in its document, ``ids_crc32`` the checksum of its ids as little-endian unsigned
-    32-bit integers, ``doc_tokens`` the document's length. The column named by ``moment`` is kept. A null or empty text has one piece, the end id.
+    32-bit integers, ``doc_tokens`` the document's length. The column named by ``moment`` is kept. With
+    ``plain_names``, names of special tokens in a text are ordinary text. A null or empty text has one piece, the end id.
     """
 
     def start():
-        encode, end = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encode, end = text_encoder(tokenizer, plain_names), np.array([end_id], "<u4").tobytes()
 
         def cut(ids, texts, *moments):
             rows = []
@@ -126,13 +127,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int = SEQ
                         **dict.fromkeys(kept, "double")})
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, moment: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, moment: str | None = None,
+                   plain_names: bool = False) -> DataFrame:
     """Sequences of at most ``SEQUENCE_TOKENS`` ids from all of ``docs``: a row for each piece with its place.
 
     All ids of a document bear loss, so its pieces meet all three limits with the same count. With ``moment``, the
     column that says when in training each document is due, sequences follow that order. Other columns are ignored; rows with a null doc_id and repeated rows are packed like any other.
     """
-    pieces = token_pieces(docs, tokenizer, end_id, moment=moment).select("*", F.lit(1).alias("segments"), F.col("length").alias("loss_tokens"))
+    pieces = token_pieces(docs, tokenizer, end_id, moment=moment, plain_names=plain_names).select("*", F.lit(1).alias("segments"), F.col("length").alias("loss_tokens"))
     return pack_examples(pieces, {"length": SEQUENCE_TOKENS, "segments": SEQUENCE_SEGMENTS,
                                   "loss_tokens": SEQUENCE_TOKENS}, moment).drop("segments")
 

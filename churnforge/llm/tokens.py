@@ -26,18 +26,19 @@ def _byte_letters() -> dict[int, str]:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> Callable[[str], bytes]:
+def text_encoder(path: str, plain_names: bool = False) -> Callable[[str], bytes]:
     """A function from a text to its ids in the byte-level BPE file ``path``, as little-endian unsigned 32-bit integers.
 
-    The result is that of the tokenizer on the whole text, without special tokens; their names in a text are
-    plain text. No pre-token crosses a space or line break that is followed by a word, or the end of a run of
+    The result is that of the tokenizer on the whole text, without adding special tokens. A special token's name in a
+    text becomes that token, or with ``plain_names`` ordinary text, so that no document can end itself. No pre-token crosses a space or line break that is followed by a word, or the end of a run of
     letters, so parts that end there can be encoded by themselves, and each distinct part only once. Runs of Latin letters
     are single pre-tokens and go straight to the model; anything unusual goes through the whole tokenizer.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain_names
+    names = [str(token) for token in tokenizer.get_added_tokens_decoder().values()]
     model, letters_of = tokenizer.model, _byte_letters()
 
     def whole(text: str) -> bytes:
@@ -64,7 +65,7 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
     later = lru_cache(CACHED_WORDS)(lambda text: part(text, " "))
 
     def encode(text: str) -> bytes:
-        if _LOOSE_SPACE.search(text):
+        if _LOOSE_SPACE.search(text) or any(name in text for name in names):
             return whole(text)
         head, *words = text.split(" ")
         return first(head) + b"".join(map(later, words))

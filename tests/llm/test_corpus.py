@@ -48,14 +48,15 @@ def test_mixture_of_nothing(spark):
 TEXTS = ["a b", None, "", "Don't, stop.\nNow  twice \t x", "É" * 50 + " <|endoftext|> 12,5 İ.", "word " * 3000]
 
 
+@pytest.mark.parametrize("plain_names", [False, True])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_cached_words_give_the_tokenizers_ids(name):
+def test_cached_words_give_the_tokenizers_ids(name, plain_names):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(tokenizer_path(name))
-    whole.encode_special_tokens = True
-    for text in filter(None, TEXTS):
-        assert np.frombuffer(text_encoder(tokenizer_path(name))(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    whole.encode_special_tokens = plain_names
+    for text in filter(None, [*TEXTS, "a <|endoftext|> b"]):
+        assert np.frombuffer(text_encoder(tokenizer_path(name), plain_names)(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_token_files_round_trip(spark, tmp_path):
