@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), end_id=1, moment="moment")
+    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), end_id=1, moment="moment", plain_names=True)
 
 
 #: Each takes the session, the documents that the one before it wrote, and the folder of all tables.
