@@ -83,7 +83,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
                    .otherwise(F.struct((F.col("range") - 1).alias("range"), F.lit(1).alias("guest"))))
     own = F.struct(F.col("range"), F.lit(0).alias("guest"))
     placed = rows.select("doc_id", "text", "rank", F.explode(F.array_compact(F.array(own, guest))).alias("place"))
-    order = Window.partitionBy("place.range").orderBy("place.guest", "rank", F.xxhash64("text"))
+    order = Window.partitionBy("place.range").orderBy("place.guest", "rank", F.desc("doc_id"), F.xxhash64("text"))
     return placed.withColumn("next_text", F.lead("text").over(order)).where("place.guest = 0").select("doc_id", "text", "next_text")
 
 
