@@ -2,8 +2,8 @@
 
 Every source gets a target number of words. Its weight schedule says how its share of the training
 stream changes; integrated, the schedule gives the words that the source has delivered by any
-moment, and inverted, the moment at which each of its documents is due. Documents sorted by that
-moment are the training order.
+moment, and inverted, the moment at which a word is due. A document is due with one of its words, drawn by a hash, so
+that sources of a single document are spread over training too. Documents sorted by that moment are the training order.
 """
 
 from __future__ import annotations
@@ -103,8 +103,9 @@ def plan_mixture(rows: DataFrame) -> DataFrame:
     taken = sum((F.greatest(F.least(wanted - first, F.col("size")), F.lit(0)) for first in first_word), F.lit(0))
     schedule = F.col("_number") % len(SCHEDULES)
     moments = []
-    for first in first_word:
-        delivered = F.try_divide(first, F.col("target"))
+    for number, first in enumerate(first_word):
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"word {number}"), "_number", "doc_id", "size"), 11) / 2**53
+        delivered = F.try_divide(first + draw * F.least(F.col("size"), wanted - first), F.col("target"))
         due = due_moment(delivered, SCHEDULES[0])
         for number in range(1, len(SCHEDULES)):
             due = F.when(schedule == number, due_moment(delivered, SCHEDULES[number])).otherwise(due)

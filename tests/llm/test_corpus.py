@@ -40,6 +40,14 @@ def test_due_moment_inverts_the_integrated_schedule(spark):
     assert df.where(F.abs(curriculum.due_moment(F.col("share"), schedule) - F.col("t")) > 1e-3).count() == 0
 
 
+def test_small_sources_are_spread_over_training(spark):
+    rows = [(n, f"source {n:04}", 20) for n in range(1500)]
+    found = curriculum.plan_mixture(spark.createDataFrame(rows, "doc_id long, source string, size long"))
+    moments = np.sort([moment for row in found.select("moments").collect() for moment in row.moments])
+    assert len(moments) >= 1500 and len(set(moments)) == len(moments)
+    assert max(np.histogram(moments, 10, (0, 1))[0]) < 0.2 * len(moments) and 0 < moments[0] and moments[-1] < 1
+
+
 def test_mixture_of_nothing(spark):
     empty = spark.createDataFrame([], "doc_id long, source string, text string")
     assert curriculum.mix_documents(empty).count() == 0
