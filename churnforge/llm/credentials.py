@@ -31,6 +31,8 @@ ANNOUNCES = re.compile(
     r"""(?:(?![a-z])|(?=key|value)|(?-i:(?<=[a-z])(?=[A-Z])))""", re.I | re.A)
 #: A value: quoted, or up to the next white space.
 VALUE = re.compile(r""""([^"\n]+)"|'([^'\n]+)'|([^\s"']+)""", re.A)
+#: A link that names no user and carries no parameters: it is public, however long.
+PLAIN_LINK = re.compile(r"https?://[\w.-]+(?::\d+)?(?:/[\w./~-]*)?", re.A)
 
 KINDS = ("assign", "access", "hex", "guess")
 #: log10 of the guesses from which a value counts as a secret.
@@ -119,8 +121,8 @@ def find_secrets(text: str) -> list[tuple[int, str, int, float]]:
         start, end = m.span(m.lastindex)
         while seen < len(known) and known[seen][0] <= start:
             covered, seen = max(covered, known[seen][1]), seen + 1
-        if covered >= end:
-            continue  # a fixed pattern has all of this value already
+        if covered >= end or PLAIN_LINK.fullmatch(m[m.lastindex].rstrip(",;)")):
+            continue  # a fixed pattern has all of this value already, or it is no secret
         if (guesses := guesses_log10(m[m.lastindex])) >= SECRET_GUESSES:
             found.append((start, 3, end, guesses))
     return [(start, KINDS[kind], end, guesses) for start, kind, end, guesses in sorted(found)]

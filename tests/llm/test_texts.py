@@ -56,10 +56,15 @@ def test_names_that_announce_a_credential(before):
 
 
 def test_other_names_announce_nothing():
-    for text in ("secretary: x9$Qv!2mZr(7", "tokenizer = x9$Qv!2mZr(7", "the secret is x9$Qv!2mZr(7", "key: x9$Qv!2mZr(7"):
+    for text in ("Credentials: https://www.example.org/about, see there", "secretary: x9$Qv!2mZr(7", "tokenizer = x9$Qv!2mZr(7", "the secret is x9$Qv!2mZr(7", "key: x9$Qv!2mZr(7"):
         assert credentials.mask_secrets(text) == text
 
 
+def test_links_with_a_user_or_parameters_may_hold_a_secret():
+    for link in ("https://user:x9$Qv2mZr7@example.org/", "https://example.org/?key=x9$Qv2mZr7"):  # invented credentials
+        assert credentials.mask_secrets(f"credentials: {link}") == "credentials: [SECRET]"
+
+
 def test_licences(spark):
     texts = ["All RIGHTS reserved. This work is licensed under the GNU General Public License, version 3! all rights reserved",
              "Code was released under the MIT License today", "the mit is under a tree", "cc by", None]
@@ -153,6 +158,9 @@ def test_next_text_follows_descending_ids(spark, monkeypatch, per_range):
     docs = spark.createDataFrame([(n * n, f"text {n}") for n in range(30)], "doc_id long, text string")
     found = {r.doc_id: r.next_text for r in fingerprints.with_next_text(docs).collect()}
     assert found == {n * n: f"text {(n - 1) % 30}" for n in range(30)}
+    close = docs.select((F.lit(2**60) + F.sqrt("doc_id").cast("long")).alias("doc_id"), "text")  # as doubles many are equal
+    found = {r.doc_id - 2**60: r.next_text for r in fingerprints.with_next_text(close).collect()}
+    assert found == {n: f"text {(n - 1) % 30}" for n in range(30)}
 
 
 def test_fingerprints_survive_edits(spark, sf_mid):
