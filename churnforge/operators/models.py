@@ -30,7 +30,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,6 +122,19 @@ def fit_forest_regression(train: DataFrame, trees: int = 100, min_leaf: int = 2,
     return FittedScorer(rf.fit(train), features, regression=True)
 
 
+def variance_decreases(spark: SparkSession, model, path: str) -> DataFrame:
+    """``feature`` (its number) and ``decrease``: how far its splits lower the variance of a regression forest's labels.
+
+    A split counts by the rows that reach it. Trees in which splits achieve more weigh more, unlike in the model's own
+    importances, which are scaled for each tree. The nodes are read from a copy of the forest saved under the new ``path``; features without a split have no row.
+    """
+    model.write().save(path)
+    node = F.col("nodeData")
+    return (spark.read.load(f"{path}/data").where(node["leftChild"] >= 0)
+            .groupBy(node["split"]["featureIndex"].alias("feature"))
+            .agg(F.sum(node["gain"] * F.get(node["impurityStats"], F.lit(0))).alias("decrease")))
+
+
 # --- RBF SVM -----------------------------------------------------------------------
 
 def feature_variance(df: DataFrame, features_arr: str) -> tuple[int, float]:

@@ -227,11 +227,13 @@ def solubility_forest_regression(spark: SparkSession, base_dir: str) -> DataFram
 def solubility_forest_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which descriptors drive the solubility forest: each one's share of the decrease in variance, largest first.
 
-    A split counts by the rows that reach it; every tree has the same weight.
+    A split counts by the rows that reach it. Decreases are summed over all trees before they become shares.
     """
     model = _solubility_forest(_compound_frame(spark, base_dir).transform(materialize)).model
-    shares = zip(COMPOUND_FEATURES, model.featureImportances.toArray().tolist())
-    ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
+    found = MD.variance_decreases(spark, model, new_output_dir(spark, "solubility_forest")).collect()
+    decreases = {COMPOUND_FEATURES[row["feature"]]: row["decrease"] for row in found}
+    total = sum(decreases.values()) or 1.0
+    ranked = sorted(((name, decreases.get(name, 0.0) / total) for name in COMPOUND_FEATURES), key=lambda pair: (-pair[1], pair[0]))
     return spark.createDataFrame([(name, share, rank) for rank, (name, share) in enumerate(ranked, 1)],
                                  "feature string, importance double, rank int")
 

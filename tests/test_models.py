@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from churnforge.operators import models as MD
@@ -152,3 +154,12 @@ def test_pca_uses_every_training_customer(spark, sf_small):
     values = np.sort(np.linalg.eigvalsh(np.cov(train.T)))[::-1]
     found = [r["eigenvalue"] for r in CM.churn_pca_by_variance(spark, sf_small).orderBy("component").collect()]
     assert np.allclose(found, values[:len(found)], rtol=1e-6)
+
+
+def test_variance_decreases_of_one_tree(spark, tmp_path):
+    # Feature 0 splits four rows each from the others, then feature 1 splits one half: variances 6.75, 1 and 0.
+    rows = [([0.0, 0.0], 0.0), ([0.0, 1.0], 2.0), ([1.0, 0.0], 6.0), ([1.0, 1.0], 6.0)] * 2
+    df = spark.createDataFrame(rows, "x array<double>, label double").withColumn("features", array_to_vector("x"))
+    tree = RandomForestRegressor(numTrees=1, bootstrap=False, featureSubsetStrategy="all").fit(df)
+    found = {r.feature: r.decrease for r in MD.variance_decreases(spark, tree, f"{tmp_path}/forest").collect()}
+    assert found == pytest.approx({0: 8 * 6.75 - 4 * 1, 1: 4 * 1})
