@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from churnforge.functions.columns import hash_bucket, hash_order
 from churnforge.operators.relational import bucketed_row_number
+from churnforge.session import materialize
 
 HASH_BUCKET_DIGITS = 4  # 65,536 rank buckets per class
 MAX_CLASSES = 10_000
@@ -132,6 +133,22 @@ def stratified_folds(df: DataFrame, id_col: str, label: str, k: int = 5, seed: i
     return ranked.withColumn(fold_col, ((F.col("hash_rank") - 1) % F.lit(k)).cast("int")).drop("hash_rank")
 
 
+def nested_samples(df: DataFrame, id_col: str, stratify: str, sizes: Sequence[int], seed: int = 42) -> list[DataFrame]:
+    """Samples of the given sizes, each containing every smaller one; the two classes keep their shares, within one row."""
+    ranked = materialize(hash_rank(df, id_col, f"{seed}:nested", [stratify]))
+    counts = {r[0]: r[1] for r in ranked.groupBy(stratify).count().limit(3).collect()}
+    if len(counts) > 2:
+        raise ValueError("nested samples keep the shares of two classes only")
+    total, first = sum(counts.values()), min(counts, default=None)
+    samples = []
+    for size in sizes:
+        # Rounding one class's share and leaving the rest to the other never takes a row back as sizes grow.
+        quota = (2 * size * counts.get(first, 0) + total) // (2 * total) if total else 0
+        taken = F.when(F.col(stratify) == F.lit(first), quota).otherwise(size - quota)
+        samples.append(ranked.where(F.col("hash_rank") <= taken).drop("hash_rank"))
+    return samples
+
+
 def sample_rows(df: DataFrame, id_col: str, n: int, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement: the first ``n`` in seeded hash order."""
     key = hash_order(f"{seed}:sample", id_col)
