@@ -108,9 +108,9 @@ def test_nested_samples_grow_and_keep_shares(spark):
         before = rows
 
 
-def test_forest_search_ranks_its_trials(spark, sf_small):
-    rows = sorted(tuning_runs.passenger_forest_search(spark, sf_small, trials=3).collect(), key=lambda r: r["rank"])
-    assert [r["rank"] for r in rows] == [1, 2, 3] and {r["trial"] for r in rows} == {0, 1, 2}
+def test_forest_search_ranks_all_trials(spark, sf_small):
+    rows = sorted(tuning_runs.passenger_forest_search(spark, sf_small).collect(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in rows] == list(range(1, 33)) and {r["trial"] for r in rows} == set(range(32))
     assert all(a["cv_mean"] >= b["cv_mean"] for a, b in zip(rows, rows[1:]))
     for r in rows:
         assert 50 <= r["n_estimators"] <= 300 and 3 <= r["max_depth"] <= 20 and 0.3 <= r["feature_share"] <= 1
