@@ -3,6 +3,7 @@
 For every language a suffix automaton of sample text knows all of its substrings. A text is parsed
 into phrases, each the longest match that starts where the last one ended. A phrase costs as many
 bits as it takes to name a place in the sample; the language with the least cost describes the text best.
+Texts are read as UTF-8 bytes, so the few symbols of an automaton cover every script.
 """
 
 from __future__ import annotations
@@ -15,11 +16,9 @@ from pyspark.sql import functions as F
 
 from churnforge.llm.batches import map_columns, read_table
 
-#: Characters of labelled text that an automaton is built from, for each language.
-SAMPLE_CHARS = 40_000
-#: Characters that automata tell apart, for each language; all others never match.
-SYMBOLS = 60
-#: Texts are parsed in blocks of so many characters, many blocks side by side.
+#: Bytes of labelled text that an automaton is built from, for each language.
+SAMPLE_BYTES = 40_000
+#: Texts are parsed in blocks of so many bytes, many blocks side by side.
 BLOCK = 512
 PAD = 0
 
@@ -55,14 +54,17 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 
 
 class LanguageParser:
-    """Counts the phrases that texts need in one language, with one table look-up for each character."""
+    """Counts the phrases that texts need in one language, with one table look-up for each byte."""
 
     def __init__(self, sample: str):
-        codes, counts = np.unique(_codes(sample), return_counts=True)
-        known = np.sort(codes[np.argsort(-counts, kind="stable")][:SYMBOLS])
-        # Symbol 0 pads blocks, the last one stands for characters that the sample lacks.
-        self.known, self.width = known, len(known) + 2
-        moves = suffix_automaton(self.symbols(_codes(sample)).tolist())
+        codes = _codes(sample)[:SAMPLE_BYTES]
+        known = np.unique(codes)
+        # Symbol 0 pads blocks, the last one stands for bytes that the sample lacks; code -1 is padding.
+        self.width = len(known) + 2
+        self.symbols = np.full(257, self.width - 1, np.int32)
+        self.symbols[known] = np.arange(1, len(known) + 1)
+        self.symbols[-1] = PAD
+        moves = suffix_automaton(self.symbols[codes].tolist())
         # An entry is 2 * next state, plus 1 if a new phrase begins: the symbol didn't continue the match.
         fresh = np.array([2 * moves[0].get(s, 0) + 1 for s in range(self.width)], np.int32)
         fresh[PAD] = 0
@@ -72,16 +74,11 @@ class LanguageParser:
                 if state and symbol < self.width - 1:
                     table[state, symbol] = 2 * target
         self.table = table.ravel()
-        self.phrase_bits = np.log2(len(sample) + 1)
-
-    def symbols(self, codes: np.ndarray) -> np.ndarray:
-        place = np.searchsorted(self.known, codes)
-        found = self.known[np.minimum(place, len(self.known) - 1)] == codes
-        return np.where(found, place + 1, self.width - 1).astype(np.int32)
+        self.phrase_bits = np.log2(len(codes) + 1)
 
     def phrases(self, blocks: np.ndarray) -> np.ndarray:
-        """Phrases of each column of ``blocks`` (character codes, -1 after the end)."""
-        symbols = np.where(blocks >= 0, self.symbols(blocks), PAD)
+        """Phrases of each column of ``blocks`` (bytes, -1 after the end)."""
+        symbols = self.symbols[blocks]
         state, count = np.zeros((2, blocks.shape[1]), np.int32)
         for row in symbols:
             entry = self.table[state * self.width + row]
@@ -91,7 +88,7 @@ class LanguageParser:
 
 
 def _codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.int32)
+    return np.frombuffer(text.lower().encode("utf-8", "surrogatepass"), np.uint8)
 
 
 @lru_cache(maxsize=2)
@@ -100,15 +97,18 @@ def _parsers(samples: tuple[tuple[str, str], ...]) -> dict[str, LanguageParser]:
     return {lang: LanguageParser(sample) for lang, sample in samples}
 
 
-def language_samples(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> tuple[tuple[str, str], ...]:
+def language_samples(labelled: DataFrame, sample_chars: int = SAMPLE_BYTES) -> tuple[tuple[str, str], ...]:
     """(lang, sample text) for each language of ``labelled`` (doc_id, text, lang), from the texts whose hashed id is smallest.
 
-    The driver receives at most 40 pieces of ``sample_chars`` / 40 characters for each language.
+    The driver receives at most 40 pieces of ``sample_chars`` / 40 characters for each language, each from a hashed place
+    in its text, so that openings and licences at the head of texts don't fill the sample.
     """
     pieces = 40
+    size = sample_chars // pieces
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - size, F.lit(0)) + 1).cast("int") + 1
     rows = (labelled.where("lang is not null and length(text) > 0")
             .select("lang", F.struct(F.xxhash64("doc_id", "text").alias("order"),
-                                     F.substring("text", 1, sample_chars // pieces).alias("text")).alias("piece"))
+                                     F.substring("text", start, F.lit(size)).alias("text")).alias("piece"))
             .groupBy("lang", F.pmod(F.col("piece.order"), F.lit(pieces)).alias("part")).agg(F.min("piece").alias("piece"))
             .select("lang", "part", "piece.text").collect())
     samples: dict[str, list[str]] = {}
@@ -132,7 +132,7 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) ->
             texts = [text if text and parsers and any(map(str.isalpha, text)) else "" for text in texts]
             codes = [_codes(text) for text in texts]
             n_blocks = [-(-len(c) // BLOCK) for c in codes]
-            blocks = np.full(sum(n_blocks) * BLOCK, -1, np.int32)
+            blocks = np.full(sum(n_blocks) * BLOCK, -1, np.int16)
             first = np.concatenate([[0], np.cumsum(n_blocks)])
             for c, at in zip(codes, first):
                 blocks[at * BLOCK:at * BLOCK + len(c)] = c

@@ -117,6 +117,16 @@ def test_language_of_odd_texts(spark):
     assert language.identify_languages(documents(spark, ["abba"]), ()).first().lang_pred == "und"
 
 
+def test_short_titles_in_a_script_of_many_characters(spark):
+    rng = random.Random(5)
+    han = [chr(0x4E00 + n) for n in range(2000)]  # invented texts: characters at random, some far commoner than others
+    weights = [1 / (n + 1) for n in range(len(han))]
+    samples = (("de", "der schnelle Fuchs läuft über die Straße und grüßt den Hund. " * 8), ("zh", "".join(rng.choices(han, weights, k=3000))))
+    titles = ["".join(rng.choices(han, weights, k=8)) for _ in range(300)]
+    found = language.identify_languages(documents(spark, titles), samples).groupBy("lang_pred").count().collect()
+    assert {r.lang_pred: r["count"] for r in found} == {"zh": 300}
+
+
 def test_quality_on_labels_left_out(spark, sf_mid):
     docs, labels = (spark.read.parquet(f"{sf_mid}/{name}.parquet") for name in ("documents", "labels"))
     model = quality.fit_quality_model(docs, labels.where("doc_id % 3 <> 0"))
@@ -170,3 +180,33 @@ def test_fingerprints_survive_edits(spark, sf_mid):
     odd = spark.createDataFrame([(1, None), (2, "a b c d e f"), (2, "a b c d e f"), (None, "")], "doc_id long, text string")
     rows = fingerprints.compare_with_edits(odd).collect()
     assert len(rows) == 4 and len({r.fingerprint for r in rows if r.doc_id == 2}) == 1
+
+
+def test_likeness_sees_order_and_small_edits(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(20_000)]
+    unspaced = "".join(rng.choices("abcdefghijklmnop", k=1000))
+    pairs = [(words, words), (words, words[10_000:] + words[:10_000]), (words, words[:9_000] + words[:50] + words[9_050:]),
+             (words, ["new"] + words), ([unspaced], [unspaced[:500] + "z" + unspaced[501:]]), ([], []), (["a"], [])]
+    df = spark.createDataFrame([(n, " ".join(a), " ".join(b)) for n, (a, b) in enumerate(pairs)], "n int, a string, b string")
+    for name in ("a", "b"):
+        df = fingerprints.with_sketch(fingerprints.with_anchors(df, name, "anchors"), "anchors", f"{name}_sketch").drop("anchors")
+    rows = fingerprints.with_likeness(df, "a_sketch", "b_sketch", "likeness").orderBy("n").collect()
+    same, swapped, replaced, shifted, one_character, empty, one_empty = (r.likeness for r in rows)
+    assert same == empty == 1 and one_empty == 0
+    assert 0.4 < swapped < 0.6 and 0.98 < replaced < 1 and 0.99 < shifted < 1 and 0.95 < one_character <= 1
+    assert len(rows[0].a_sketch) > 1000
+
+
+def test_likeness_equals_a_comparison_of_sets(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices("abc", k=rng.randrange(60))) for _ in range(40)]
+    df = spark.createDataFrame(list(zip(texts, texts[1:] + texts[:1])), "a string, b string")
+    for name in ("a", "b"):
+        df = fingerprints.with_anchors(df, name, f"{name}_anchors")
+        df = fingerprints.with_sketch(df, f"{name}_anchors", f"{name}_sketch")
+    for row in fingerprints.with_likeness(df, "a_sketch", "b_sketch", "likeness").collect():
+        a, b = ({h.hash >> 32: h.position for h in reversed(anchors)} for anchors in (row.a_anchors, row.b_anchors))
+        span = max([1, *a.values(), *b.values()])
+        expected = sum(1 - abs(a[h] - b[h]) / span for h in a.keys() & b.keys()) / len(a | b) if a | b else 1
+        assert row.likeness == pytest.approx(expected)
