@@ -62,8 +62,10 @@ def yes_no_flag(c: str | Column) -> Column:
 
 
 def binarize_label(c: str | Column, positives: Iterable[str] = ("yes", "1", "true")) -> Column:
-    """Text label to 0/1: stripped and lower-cased, the listed values are 1, anything else 0."""
-    return F.when(folded(c).isin(list(positives)), 1).otherwise(0).cast("bigint")
+    """A label as a whole number: numbers lose their fraction; of other values, stripped and lower-cased, the listed ones are 1, the rest 0."""
+    label = col_of(c)
+    text = F.when(folded(label.cast("string")).isin(list(positives)), 1).otherwise(0)
+    return F.when(F.typeof(label).isin("string", "boolean"), text).otherwise(label.try_cast("double").try_cast("bigint")).cast("bigint")
 
 
 def round_half_even(c: str | Column, decimals: int = 2) -> Column:

@@ -108,15 +108,21 @@ def filter_rows(df: DataFrame, isin: Mapping[str, Sequence] | None = None,
 
 
 def recode(df: DataFrame, mappings: Mapping[str, Mapping]) -> DataFrame:
-    """Replace listed values per column; unlisted values become null when the type changes."""
+    """Replace listed values per column; all others pass through.
+
+    When the new values are of another type, an unlisted value is read as that type ("1" as 1) and is null only if it can't be.
+    """
     out = {}
     for name, mapping in mappings.items():
-        expr = None
+        if not mapping:
+            continue
+        expr = F
         for k, v in mapping.items():
-            cond = F.col(name) == F.lit(k)
-            expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
-        same_type = all(type(k) is type(v) for k, v in mapping.items())
-        out[name] = expr.otherwise(F.col(name)) if same_type else expr
+            expr = expr.when(F.col(name) == F.lit(k), F.lit(v))
+        kinds = {type(v) for v in mapping.values()}
+        target = df.schema[name].dataType.simpleString() if all(type(k) is type(v) for k, v in mapping.items()) else (
+            {str: "string", bool: "boolean", int: "bigint"}.get(kinds.pop(), "double") if len(kinds) == 1 else "double")
+        out[name] = expr.otherwise(F.col(name).try_cast(target)).cast(target)
     return df.withColumns(out)
 
 

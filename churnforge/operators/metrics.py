@@ -164,6 +164,20 @@ def areas(points: DataFrame, by: Sequence[str]) -> DataFrame:
         F.when(F.col("P") > 0, F.col("_ap") / F.col("P")).alias("average_precision"))
 
 
+def score_quality(scored: DataFrame, by: Sequence[str], threshold: float = 0.5, score: str = "score", label: str = "label") -> DataFrame:
+    """``roc_auc``, ``f1`` at ``threshold`` and ``log_loss`` of each group, from one count of its distinct scores."""
+    points = curve_points(scored, by, score, label)
+    p = F.least(F.greatest(F.col(score), F.lit(MACHINE_EPSILON)), F.lit(1 - MACHINE_EPSILON))
+    above, hit = F.col("cum_pos") - F.col("pos"), F.col(score) >= F.lit(float(threshold))
+    sums = points.groupBy(*by, "P", "N").agg(
+        F.sum(F.col("neg").cast("double") * (above + F.col("pos") / F.lit(2.0))).alias("area"),
+        F.sum(F.when(hit, F.col("pos")).otherwise(0)).alias("tp"), F.sum(F.when(hit, F.col("neg")).otherwise(0)).alias("fp"),
+        F.sum(-F.col("pos") * F.log(p) - F.col("neg") * F.log(F.lit(1.0) - p)).alias("loss"))
+    return sums.select(*by, F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("area") / (F.col("P") * F.col("N"))).alias("roc_auc"),
+                       safe_ratio(2 * F.col("tp"), F.col("tp") + F.col("fp") + F.col("P")).alias("f1"),
+                       (F.col("loss") / (F.col("P") + F.col("N"))).alias("log_loss"))
+
+
 def log_loss(scored: DataFrame, by: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
     """Mean cross-entropy with scores clipped to [eps, 1 - eps]."""
     p = F.least(F.greatest(F.col(score), F.lit(MACHINE_EPSILON)), F.lit(1 - MACHINE_EPSILON))

@@ -37,16 +37,43 @@ def value_count_table(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()
     return long.where(F.col("v").isNotNull()).groupBy(*by, "column_name", "v").agg(F.count("*").alias("cnt"))
 
 
+def value_range(v: Column) -> Column:
+    """A number that grows with ``v``: the same for values within 0.3% of each other, NaN above all."""
+    size = F.least(F.floor(F.log2(F.abs(v)) * 256), F.lit(1024 * 256)) + 300_000
+    return F.when(F.isnan(v), 1_000_000).when(v > 0, size).when(v < 0, -size).otherwise(0).cast("int")
+
+
 def quantile_table(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles, interpolated at position p(n - 1), per column and group.
 
-    Returns ``(by..., column_name, q)`` with ``q`` an array aligned with
-    ``probs``. Spark's exact ``percentile`` weighted by the value frequencies
-    works on the distinct values only.
+    Returns ``(by..., column_name, q)`` with ``q`` an array aligned with ``probs``. Values are counted by ranges first;
+    only the few ranges that hold a wanted position are then sorted, each by itself, so no task holds a whole column.
     """
-    counts = value_count_table(df, cols, by)
-    return counts.groupBy(*by, "column_name").agg(
-        F.percentile("v", [float(p) for p in probs], F.col("cnt")).alias("q"))
+    keys = [*by, "column_name"]
+    counts = value_count_table(df, cols, by).withColumn("range", value_range(F.col("v")))
+    ordered = Window.partitionBy(*keys).orderBy("range")
+    position = lambda p, n: F.lit(float(p)) * (n - 1)
+    places = F.array_distinct(F.flatten(F.array(*[F.array(F.floor(position(p, F.col("n"))), F.ceil(position(p, F.col("n")))) for p in probs])))
+    ranges = (counts.groupBy(*keys, "range").agg(F.sum("cnt").alias("rows"))
+              .select(*keys, "range", "rows", (F.sum("rows").over(ordered) - F.col("rows")).alias("before"),
+                      F.sum("rows").over(Window.partitionBy(*keys)).alias("n"))
+              .withColumn("places", F.filter(places, lambda at: (at >= F.col("before")) & (at < F.col("before") + F.col("rows"))))
+              .where(F.size("places") > 0))
+    # At most two ranges for each column, group and probability: a bounded broadcast.
+    chosen = F.broadcast(ranges.select(*[F.col(c).alias(f"_{c}") for c in [*keys, "range"]], "before", "n", "places"))
+    inside = counts.join(chosen, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*keys, "range"]])
+    end = F.col("before") + F.sum("cnt").over(Window.partitionBy(*keys, "range").orderBy("v"))
+    held = F.filter("places", lambda at: (at >= F.col("end") - F.col("cnt")) & (at < F.col("end")))
+    values = inside.withColumn("end", end).select(*keys, "n", "v", F.explode(held).alias("place"))
+    found = values.groupBy(*keys, "n").agg(F.map_from_entries(F.collect_list(F.struct("place", "v"))).alias("at"))
+
+    def quantile(p: float) -> Column:
+        where = position(p, F.col("n"))
+        low, high = F.floor(where), F.ceil(where)
+        below, above = F.col("at")[low], F.col("at")[high]
+        return F.when(below == above, below).otherwise((high - where) * below + (where - low) * above)
+
+    return found.select(*keys, F.array(*map(quantile, probs)).alias("q"))
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list]:

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from churnforge import presets as P
 from churnforge.operators import sampling as SM
-from churnforge.operators.clean import dedupe
+from churnforge.functions.columns import binarize_label
+from churnforge.operators.clean import align_features, dedupe, normalize_categories, recode, select_roles
 from churnforge.operators.features import PreparedTable, TablePreparer, array_to_long
 from churnforge.plans.explore import cleaned_subscribers
-from churnforge.plans.sql_text import CLEAN_CTE
+from churnforge.operators.relational import stack_results
+from churnforge.plans.sql_text import CLEAN_CTE, folded_sql, strip_sql
 from churnforge.sources.tables import read_table
 
 CHURN_NUMERIC = ["senior_citizen", "tenure", "monthly_charges", "total_charges", "tenure_x_monthly"]
@@ -121,3 +123,45 @@ def sample_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     subs = dedupe(read_table(spark, base_dir, "subscribers").select(P.ID, "contract", "tenure", "monthly_charges",
                                                                      "churn"), [P.ID])
     return SM.sample_rows(subs, P.ID, 1000, seed=42)
+
+
+# Spellings of yes and no in raw tables; a service without its line isn't held.
+SERVICE_SPELLINGS = {"yes": "Yes", "YES": "Yes", "no": "No", "NO": "No", "No internet service": "No", "No phone service": "No"}
+HELD_COLUMNS = ["partner", "dependents", "phone_service", "paperless_billing", *P.COLLAPSED_SERVICES]
+COMPARED_FEATURES = ["senior_citizen", "tenure", "monthly_charges", *HELD_COLUMNS]
+
+
+def stack_model_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscribers and score requests as one table of numbers with equal columns, to compare training with serving.
+
+    One row for each distinct subscriber and request: its ``source``, ``row_id``, ``label`` (null for requests) and the
+    features. A value that is neither yes, no nor a number is null.
+    """
+    subscribers = dedupe(read_table(spark, base_dir, "subscribers"), [P.ID])
+    subscribers = select_roles(subscribers, label=P.LABEL, features=COMPARED_FEATURES, id_cols=[P.ID])
+    requests = dedupe(read_table(spark, base_dir, "score_requests").select("request_id", *COMPARED_FEATURES), ["request_id"])
+    sources = {"subscribers": subscribers.withColumns({"row_id": F.col(P.ID), "label": binarize_label(P.LABEL)}),
+               "score_requests": requests.withColumns({"row_id": F.col("request_id").cast("string"), "label": F.lit(None).cast("bigint")})}
+
+    def numbers(rows: DataFrame) -> DataFrame:
+        spelled = normalize_categories(rows, HELD_COLUMNS, SERVICE_SPELLINGS)
+        coded = recode(spelled, {c: {"Yes": 1, "No": 0} for c in HELD_COLUMNS})
+        return align_features(coded, COMPARED_FEATURES, keep=["row_id", "label"])
+
+    stacked = stack_results({name: numbers(rows) for name, rows in sources.items()}, "source")
+    return stacked.select("source", "row_id", "label", *COMPARED_FEATURES)
+
+
+def _stacked_sql() -> str:
+    held = lambda c: (f"CASE WHEN {strip_sql(c)} IN ('Yes', 'yes', 'YES') THEN 1 WHEN {strip_sql(c)} IN ('No', 'no', 'NO', "
+                      f"'No internet service', 'No phone service') THEN 0 ELSE TRY_CAST({strip_sql(c)} AS BIGINT) END")
+    features = ", ".join(f"({held(c) if c in HELD_COLUMNS else c})::DOUBLE AS {c}" for c in COMPARED_FEATURES)
+    return f"""SELECT 'subscribers' AS source, customer_id AS row_id,
+       (CASE WHEN {folded_sql('churn')} IN ('yes', '1', 'true') THEN 1 ELSE 0 END)::BIGINT AS label, {features}
+FROM (SELECT DISTINCT * FROM subscribers)
+UNION ALL
+SELECT 'score_requests', request_id::VARCHAR, NULL::BIGINT, {features}
+FROM (SELECT DISTINCT * FROM score_requests)"""
+
+
+STACK_MODEL_INPUTS_SQL = _stacked_sql()
