@@ -61,7 +61,8 @@ def quantile_table(df: DataFrame, cols: Sequence[str], probs: Sequence[float], b
               .where(F.size("places") > 0))
     # At most two ranges for each column, group and probability: a bounded broadcast.
     chosen = F.broadcast(ranges.select(*[F.col(c).alias(f"_{c}") for c in [*keys, "range"]], "before", "n", "places"))
-    inside = counts.join(chosen, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*keys, "range"]])
+    # One shuffle of the chosen ranges serves their sorting and the last grouping.
+    inside = counts.join(chosen, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*keys, "range"]]).repartition(*keys)
     end = F.col("before") + F.sum("cnt").over(Window.partitionBy(*keys, "range").orderBy("v"))
     held = F.filter("places", lambda at: (at >= F.col("end") - F.col("cnt")) & (at < F.col("end")))
     values = inside.withColumn("end", end).select(*keys, "n", "v", F.explode(held).alias("place"))

@@ -19,6 +19,7 @@ from churnforge.operators.features import PreparedTable, TablePreparer, array_to
 from churnforge.plans.explore import cleaned_subscribers
 from churnforge.operators.relational import stack_results
 from churnforge.plans.sql_text import CLEAN_CTE, folded_sql, strip_sql
+from churnforge.session import materialize
 from churnforge.sources.tables import read_table
 
 CHURN_NUMERIC = ["senior_citizen", "tenure", "monthly_charges", "total_charges", "tenure_x_monthly"]
@@ -53,8 +54,11 @@ def fit_churn_preparation(customers: DataFrame) -> PreparedTable:
 
 
 def prepared_customers(spark: SparkSession, base_dir: str) -> tuple[DataFrame, PreparedTable]:
-    """(customer_id, split, label, features) for every customer, and the fitted preparer."""
-    customers = churn_customers(spark, base_dir)
+    """(customer_id, split, label, features) for every customer, and the fitted preparer.
+
+    The cleaned customers are written once, as fitting reads them several times.
+    """
+    customers = churn_customers(spark, base_dir).transform(materialize)
     prep = fit_churn_preparation(customers)
     out = prep.transform(customers).select(P.ID, "split", "label", "features_arr")
     return out.withColumn("features", array_to_vector("features_arr")), prep
