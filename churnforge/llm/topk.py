@@ -143,7 +143,8 @@ def search(index: DataFrame, queries: DataFrame, blocks: int, k: int) -> DataFra
              .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
              .select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
                      F.col("queries.vec_id").alias("query_ids"), F.flatten("queries.vector").alias("values")))
-    pairs = asked.join(index, "block").select("ids", "slices", "attributes", "bits", "lowest", "query_ids", "values")
+    # Merged, so that neither side is gathered on the driver, however small its rows are estimated.
+    pairs = asked.join(index.hint("merge"), "block").select("ids", "slices", "attributes", "bits", "lowest", "query_ids", "values")
 
     def start():
         def answer(*columns):
