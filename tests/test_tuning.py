@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from churnforge.operators import deep_forest, vote_search
 from churnforge.operators import models as MD
 from churnforge.operators import tuning as TU
 from churnforge.operators.sampling import nested_samples
@@ -122,3 +123,17 @@ def test_learning_curve_has_a_row_for_each_share(spark, sf_small):
     total = rows[-1]["customers"]
     assert [r["customers"] for r in rows] == [math.ceil(s * total) for s in churn_tuning.CURVE_SHARES]
     assert rows[-1]["train_roc_auc"] > 0.9 and 0 <= rows[-1]["roc_auc"] <= 1
+
+
+def test_distributed_forests_score_trials_like_separate_forests(spark, monkeypatch):
+    monkeypatch.setattr(deep_forest, "PART_ROWS", 100)  # trees with upper nodes and several parts
+    monkeypatch.setattr(vote_search, "SUMS_BYTES", 1_000)
+    table, _, _ = two_rings(spark)
+    held, rest = table.where("id % 4 = 0"), table.where("id % 4 > 0")
+    objective = VoteObjective([(rest, held)], trees=9)
+    found = [folds[0][1] for folds in objective.evaluate_many([{"n_estimators": n, "max_depth": d} for n, d in [(9, None), (9, 1), (5, 3)]])]
+    for f1, (trees, depth) in zip(found, [(9, 30), (9, 1), (5, 3)]):
+        separate = deep_forest.grow_forest(objective.packed[0], trees, "sqrt", depth, seed=objective.seed)
+        rows = separate.score(held).select("label", "score").collect()
+        hits = sum(r["label"] == 1 and round(r["score"], 12) >= 0.5 for r in rows)
+        assert f1 == 2 * hits / sum((r["label"] == 1) + (round(r["score"], 12) >= 0.5) for r in rows)
