@@ -163,3 +163,11 @@ def test_variance_decreases_of_one_tree(spark, tmp_path):
     tree = RandomForestRegressor(numTrees=1, bootstrap=False, featureSubsetStrategy="all").fit(df)
     found = {r.feature: r.decrease for r in MD.variance_decreases(spark, tree, f"{tmp_path}/forest").collect()}
     assert found == pytest.approx({0: 8 * 6.75 - 4 * 1, 1: 4 * 1})
+
+
+def test_rows_spread_over_more_tasks_as_their_features_grow(spark):
+    rows = spark.range(1000).coalesce(1)
+    most = MD.MAPPED_BYTES // 1000
+    assert MD.spread_rows(rows, 1000, most).rdd.getNumPartitions() == 1
+    many = MD.spread_rows(rows, 1000, 100 * most)
+    assert many.rdd.getNumPartitions() >= 100 and many.count() == 1000
