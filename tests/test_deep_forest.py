@@ -59,3 +59,13 @@ def test_out_of_bag_predictions_come_from_other_rows(spark):
     seen = bags.forest.score(table).select(F.corr("score", "label")).first()[0]
     unseen = bags.oob(table).select(F.corr("oob_prediction", "label"), F.count("oob_prediction")).first()
     assert seen > 0.8 and abs(unseen[0]) < 0.2 and unseen[1] == 600
+
+
+@pytest.mark.parametrize("cells", [40, 100_000])
+def test_cells_are_summed_alike_whether_many_or_few_hold_rows(cells):
+    rng = np.random.default_rng(6)
+    cell = rng.choice(rng.permutation(cells)[:30], 200)
+    w, wy = rng.integers(1, 4, 200).astype(float), rng.integers(-5, 5, 200).astype(float)
+    found, sums, labels = D.sum_cells(cell, cells, w, wy)
+    assert found.tolist() == sorted(set(cell.tolist()))
+    assert sums.tolist() == [w[cell == c].sum() for c in found] and labels.tolist() == [wy[cell == c].sum() for c in found]
