@@ -8,8 +8,8 @@ from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
-#: Distinct runs of letters, and words with their punctuation, whose ids a worker keeps; about 300 bytes each.
-CACHED_LETTERS, CACHED_WORDS = 400_000, 200_000
+#: Distinct words with their punctuation whose ids a worker keeps, and twice as many runs of letters; about 300 bytes each.
+CACHED_WORDS = 200_000
 #: A space that doesn't begin a word: pre-tokenizers treat runs of white space as a whole.
 _LOOSE_SPACE = re.compile(r" (?!\S)")
 
@@ -26,13 +26,14 @@ def _byte_letters() -> dict[int, str]:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str, plain_names: bool = False) -> Callable[[str], bytes]:
+def text_encoder(path: str, plain_names: bool = False, cached_words: int = CACHED_WORDS) -> Callable[[str], bytes]:
     """A function from a text to its ids in the byte-level BPE file ``path``, as little-endian unsigned 32-bit integers.
 
     The result is that of the tokenizer on the whole text, without adding special tokens. A special token's name in a
     text becomes that token, or with ``plain_names`` ordinary text, so that no document can end itself. No pre-token crosses a space or line break that is followed by a word, or the end of a run of
     letters, so parts that end there can be encoded by themselves, and each distinct part only once. Runs of Latin letters
-    are single pre-tokens and go straight to the model; anything unusual goes through the whole tokenizer.
+    are single pre-tokens and go straight to the model; anything unusual goes through the whole tokenizer. The cache lives as
+    long as the worker, so a job with other work to do there asks for fewer ``cached_words``.
     """
     from tokenizers import Tokenizer
 
@@ -47,9 +48,11 @@ def text_encoder(path: str, plain_names: bool = False) -> Callable[[str], bytes]
     lowers, spaced, line_break = whole("A") == whole("a"), whole(" a") != whole("a"), whole("\n")
     marks = lru_cache(1_000)(whole)
 
-    @lru_cache(CACHED_LETTERS)
+    @lru_cache(2 * cached_words)
     def letters(word: str) -> bytes:
-        own = (word if spaced else word.lstrip()).encode().decode("latin-1").translate(letters_of)
+        own = word if spaced else word.lstrip()
+        # Plain letters stand for themselves; translating each character takes as long as the model.
+        own = own.replace(" ", letters_of[0x20]) if own.isascii() else own.encode().decode("latin-1").translate(letters_of)
         return array("I", [token.id for token in model.tokenize(own)]).tobytes()
 
     def part(text: str, space: str) -> bytes:
@@ -57,12 +60,12 @@ def text_encoder(path: str, plain_names: bool = False) -> Callable[[str], bytes]
         if found and head and tail and not head[-1].isspace() and not tail[0].isspace():
             return part(head, space) + line_break + part(tail, "")
         word = text.rstrip(".,")
-        if word.isalpha() and max(word) <= "ÿ":
+        if word.isalpha() and (word.isascii() or max(word) <= "ÿ"):
             return letters(space + (word.lower() if lowers else word)) + marks(text[len(word):])
         return whole(space + text)
 
     first = lru_cache(1_000)(lambda text: part(text, ""))
-    later = lru_cache(CACHED_WORDS)(lambda text: part(text, " "))
+    later = lru_cache(cached_words)(lambda text: part(text, " "))
 
     def encode(text: str) -> bytes:
         if _LOOSE_SPACE.search(text) or any(name in text for name in names):
