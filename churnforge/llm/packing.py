@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge.llm.batches import map_columns, read_table
-from churnforge.llm.tokens import text_encoder, tokenizer_path
+from churnforge.llm.tokens import CACHED_WORDS, text_encoder, tokenizer_path
 from churnforge.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -100,7 +100,7 @@ def pack_examples(examples: DataFrame, limits: dict[str, int], moment: str | Non
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int = SEQUENCE_TOKENS,
-                 moment: str | None = None, plain_names: bool = False) -> DataFrame:
+                 moment: str | None = None, plain_names: bool = False, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Pieces of at most ``length`` token ids of every row of ``docs`` (doc_id, text), each document ended by ``end_id``.
 
     ``start`` is the piece's place in its document, ``ids_crc32`` the checksum of its ids as little-endian unsigned
@@ -109,7 +109,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int = SEQ
     """
 
     def start():
-        encode, end = text_encoder(tokenizer, plain_names), np.array([end_id], "<u4").tobytes()
+        encode, end = text_encoder(tokenizer, plain_names, cached_words), np.array([end_id], "<u4").tobytes()
 
         def cut(ids, texts, *moments):
             rows = []
@@ -128,13 +128,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int = SEQ
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, moment: str | None = None,
-                   plain_names: bool = False) -> DataFrame:
+                   plain_names: bool = False, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Sequences of at most ``SEQUENCE_TOKENS`` ids from all of ``docs``: a row for each piece with its place.
 
     All ids of a document bear loss, so its pieces meet all three limits with the same count. With ``moment``, the
     column that says when in training each document is due, sequences follow that order. Other columns are ignored; rows with a null doc_id and repeated rows are packed like any other.
     """
-    pieces = token_pieces(docs, tokenizer, end_id, moment=moment, plain_names=plain_names).select("*", F.lit(1).alias("segments"), F.col("length").alias("loss_tokens"))
+    pieces = token_pieces(docs, tokenizer, end_id, moment=moment, plain_names=plain_names, cached_words=cached_words).select("*", F.lit(1).alias("segments"), F.col("length").alias("loss_tokens"))
     return pack_examples(pieces, {"length": SEQUENCE_TOKENS, "segments": SEQUENCE_SEGMENTS,
                                   "loss_tokens": SEQUENCE_TOKENS}, moment).drop("segments")
 

@@ -35,9 +35,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), end_id=1, moment="moment", plain_names=True)
+    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), end_id=1, moment="moment", plain_names=True, cached_words=CACHED_WORDS)
 
 
+#: Words whose ids a worker keeps: few, as they stay in its memory while it runs the other stages.
+CACHED_WORDS = 50_000
 #: Each takes the session, the documents that the one before it wrote, and the folder of all tables.
 STAGES = [
     ("quality", keep_quality),

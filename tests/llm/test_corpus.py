@@ -67,6 +67,11 @@ def test_cached_words_give_the_tokenizers_ids(name, plain_names):
         assert np.frombuffer(text_encoder(tokenizer_path(name), plain_names)(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_small_caches_hold_few_words_and_give_the_same_ids():
+    path, text = tokenizer_path("byte_bpe_50k.json"), " ".join(["É one", "two,", "three.\nfour"] * 3)
+    assert text_encoder(path, cached_words=2)(text) == text_encoder(path)(text)
+
+
 def test_token_files_round_trip(spark, tmp_path):
     encode = text_encoder(path := tokenizer_path("word_bpe_49k.json"))
     docs = spark.createDataFrame([(10 - n, t) for n, t in enumerate(TEXTS)] + [(None, "x")], "doc_id long, text string")
