@@ -9,7 +9,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from churnforge.operators import models as MD
-from churnforge.operators.resample import nearest_neighbours, smote
+from churnforge.operators.resample import STEP_ROWS, nearest_in, nearest_neighbours, smote
 from churnforge.plans import churn_bundles as CB
 from churnforge.plans import churn_models as CM
 from churnforge.plans import labs as L
@@ -171,3 +171,60 @@ def test_rows_spread_over_more_tasks_as_their_features_grow(spark):
     assert MD.spread_rows(rows, 1000, most).rdd.getNumPartitions() == 1
     many = MD.spread_rows(rows, 1000, 100 * most)
     assert many.rdd.getNumPartitions() >= 100 and many.count() == 1000
+
+
+def jobs_of(spark, name, action):
+    """The number of Spark jobs that ``action`` starts."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        action()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+
+
+def random_rows(spark, rows=3000):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(rows, 6))
+    y = (np.abs(x[:, 0]) + x[:, 1] + rng.normal(size=rows) > 1).astype(float)
+    return x, y, spark.createDataFrame([(str(i), a.tolist(), float(b)) for i, (a, b) in enumerate(zip(x, y))],
+                                       "customer_id string, features_arr array<double>, label double")
+
+
+def test_svm_plane_has_the_least_hinge_loss(spark):
+    x, y, df = random_rows(spark)
+    model = MD.fit_rbf_svm(df, C=1.0, components=60)
+    z = np.column_stack([MD.fourier_features(x, model.weights, model.offsets), np.ones(len(x))])
+
+    def loss(w):
+        return np.maximum(1 - (2 * y - 1) * (z @ w), 0).sum() + (w[:-1] ** 2).sum() / 2
+
+    least = loss(model.plane)
+    rng = np.random.default_rng(6)
+    assert all(loss(model.plane + size * rng.normal(size=61)) > 0.998 * least for size in (0.01, 0.1, 1.0) for _ in range(50))
+    other = MD.LogisticRegression(featuresCol="z").fit(
+        spark.createDataFrame([(a.tolist(), float(b)) for a, b in zip(z[:, :-1], y)], "a array<double>, label double")
+        .withColumn("z", array_to_vector("a")))
+    assert least < loss(np.append(other.coefficients.toArray(), other.intercept))
+
+
+def test_lasso_takes_few_passes_and_meets_its_conditions(spark):
+    x, y, df = random_rows(spark)
+    found = []
+    assert jobs_of(spark, "lasso", lambda: found.append(MD.lasso_coefficients(df, C=0.02))) < 60
+    w, intercept = found[0], 0.0
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-(x @ w + intercept)))
+        intercept -= (p - y).sum() / (p * (1 - p)).sum()
+    slope = x.T @ (1 / (1 + np.exp(-(x @ w + intercept))) - y)
+    # At the optimum the loss falls by the penalty's slope for weights in use, and by no more for the others.
+    assert 0 < (w != 0).sum() < len(w)
+    assert np.allclose(slope[w != 0], -50 * np.sign(w[w != 0]), atol=0.05) and (np.abs(slope[w == 0]) <= 50.05).all()
+
+
+def test_neighbours_across_steps_are_exact():
+    x = np.random.default_rng(8).integers(0, 9, size=(2 * STEP_ROWS + 100, 3)).astype(float)
+    near, which = nearest_in(x[:300], x, 5, False)
+    d2 = ((x[:300, None] - x[None]) ** 2).sum(-1)
+    order = np.argsort(d2, axis=1, kind="stable")[:, :5]
+    assert (which == order).all() and (near == np.take_along_axis(d2, order, axis=1)).all()
